@@ -14,7 +14,14 @@ from pyspark.sql.window import Window
 
 from vicinity import session
 from vicinity.operators import proximity
-from vicinity.plans.pipeline import Pipeline
+from vicinity.plans.pipeline import (
+    SQL_CLEAN_LISTINGS,
+    SQL_CLEAN_VENUES,
+    SQL_NEARBY,
+    Pipeline,
+    sql_haversine,
+    sql_planar,
+)
 
 #: Listing names the dashboard opens with.
 DEFAULT_NAMES = ("Historic Condo in Old Town",)
@@ -302,3 +309,118 @@ def export_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every cleaned listing paired with every cleaned venue and the planar distance."""
     p = Pipeline(spark, tables_dir)
     return export_distance_pairs(p.clean_listings, p.clean_venues)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): the same results from a plain cross join.
+
+_BOTH = SQL_CLEAN_LISTINGS + "," + SQL_CLEAN_VENUES
+_PLANAR = sql_planar("l.latitude", "l.longitude", "v.latitude", "v.longitude")
+_ARC = sql_haversine("l.latitude", "l.longitude", "v.latitude", "v.longitude")
+
+NEARBY_FEATURES_SQL = f"WITH {SQL_NEARBY} SELECT * FROM nearby"
+
+ISOLATED_LISTINGS_SQL = f"""
+WITH {SQL_NEARBY}
+SELECT l.neighbourhood_cleansed AS neighbourhood, count(*) AS listings,
+  count(CASE WHEN n.restaurant_count_1km = 0 THEN 1 END) AS isolated,
+  count(CASE WHEN n.restaurant_count_1km = 0 THEN 1 END) / count(*) AS share
+FROM clean_listings l JOIN nearby n USING (id) GROUP BY l.neighbourhood_cleansed"""
+
+_NEAR_PAIRS = f"""
+near AS (
+  SELECT l.id AS listing_id, l.name AS listing_name, v.business_id, v.name AS venue_name, v.stars, v.review_count,
+         v.final_category, {_PLANAR} AS distance_km
+  FROM clean_listings l JOIN clean_venues v ON v.latitude IS NOT NULL AND v.longitude IS NOT NULL
+  WHERE {_PLANAR} <= 1.0
+)"""
+
+VENUES_NEAR_LISTING_SQL = f"""
+WITH {_BOTH}, {_NEAR_PAIRS}
+SELECT * FROM near WHERE listing_name = 'Historic Condo in Old Town'"""
+
+VENUES_NEAR_BY_CATEGORY_SQL = f"""
+WITH {_BOTH}, {_NEAR_PAIRS}
+SELECT * FROM near WHERE listing_name = 'Historic Condo in Old Town' AND final_category IN ('China', 'Cafe')"""
+
+RATING_PANEL_SQL = f"""
+WITH {_BOTH}, {_NEAR_PAIRS},
+picked AS (SELECT id AS listing_id, name AS listing_name FROM clean_listings WHERE name = 'Historic Condo in Old Town')
+SELECT p.listing_id, p.listing_name, count(n.business_id) AS venue_count, avg(n.stars) AS avg_stars,
+  CASE WHEN count(n.business_id) > 0 AND count(n.stars * n.review_count) = count(n.business_id) AND sum(n.review_count) <> 0
+       THEN sum(n.stars * n.review_count) / sum(n.review_count) END AS weighted_stars,
+  min(n.stars) AS min_stars, max(n.stars) AS max_stars
+FROM picked p LEFT JOIN near n ON n.listing_id = p.listing_id
+GROUP BY p.listing_id, p.listing_name"""
+
+TOP_VENUES_NEARBY_SQL = f"""
+WITH {_BOTH}, {_NEAR_PAIRS},
+ranked AS (
+  SELECT listing_id, CAST(row_number() OVER (PARTITION BY listing_id ORDER BY stars DESC NULLS LAST,
+         review_count DESC NULLS LAST, distance_km ASC NULLS LAST, business_id ASC NULLS LAST) AS INTEGER) AS rank,
+         business_id, venue_name, stars, review_count, distance_km
+  FROM near
+)
+SELECT * FROM ranked WHERE rank <= 5"""
+
+CATEGORY_MIX_NEARBY_SQL = f"""
+WITH {_BOTH}, {_NEAR_PAIRS},
+per AS (SELECT listing_id, final_category, count(*) AS venue_count, avg(stars) AS avg_stars FROM near GROUP BY 1, 2)
+SELECT listing_id, final_category, venue_count,
+  venue_count / sum(venue_count) OVER (PARTITION BY listing_id) AS share, avg_stars
+FROM per"""
+
+RADIUS_SWEEP_SQL = f"""
+WITH {_BOTH},
+radii AS (SELECT unnest([0.5, 1.0, 2.0, 5.0]) AS radius_km),
+pairs AS (
+  SELECT l.id AS listing_id, v.stars, {_PLANAR} AS d
+  FROM clean_listings l JOIN clean_venues v ON v.latitude IS NOT NULL AND v.longitude IS NOT NULL
+  WHERE {_PLANAR} <= 5.0
+)
+SELECT l.id AS listing_id, r.radius_km, count(p.d) AS venue_count, avg(p.stars) AS avg_stars
+FROM clean_listings l CROSS JOIN radii r LEFT JOIN pairs p ON p.listing_id = l.id AND p.d <= r.radius_km
+GROUP BY l.id, r.radius_km"""
+
+NEAREST_VENUES_SQL = f"""
+WITH {_BOTH},
+ranked AS (
+  SELECT l.id AS listing_id, v.business_id, {_ARC} AS distance_km,
+    row_number() OVER (PARTITION BY l.id ORDER BY {_ARC}, v.business_id) AS rank
+  FROM clean_listings l JOIN clean_venues v ON v.latitude IS NOT NULL AND v.longitude IS NOT NULL
+)
+SELECT listing_id, CAST(rank AS INTEGER) AS rank, business_id, distance_km FROM ranked WHERE rank <= 3"""
+
+RADIUS_TO_REACH_K_SQL = f"""
+WITH {_BOTH},
+radii AS (SELECT unnest([0.25, 0.5, 1.0, 2.0, 4.0, 8.0, 16.0, 32.0, 64.0]) AS radius_km),
+pairs AS (
+  SELECT l.id, {_ARC} AS d
+  FROM clean_listings l JOIN clean_venues v ON v.latitude IS NOT NULL AND v.longitude IS NOT NULL
+  WHERE {_ARC} <= 64.0
+),
+counts AS (
+  SELECT l.id, r.radius_km, count(p.d) AS venue_count
+  FROM clean_listings l CROSS JOIN radii r LEFT JOIN pairs p ON p.id = l.id AND p.d <= r.radius_km
+  GROUP BY l.id, r.radius_km
+),
+reached AS (SELECT id, min(radius_km) AS radius_km FROM counts WHERE venue_count >= 5 GROUP BY id)
+SELECT l.id, r.radius_km, c.venue_count
+FROM clean_listings l LEFT JOIN reached r USING (id)
+JOIN counts c ON c.id = l.id AND c.radius_km = coalesce(r.radius_km, 64.0)"""
+
+PLANAR_VS_HAVERSINE_SQL = f"""
+WITH {_BOTH},
+pairs AS (
+  SELECT l.id AS listing_id, v.business_id, {_PLANAR} AS planar_km, {_ARC} AS haversine_km
+  FROM clean_listings l JOIN clean_venues v ON v.latitude IS NOT NULL AND v.longitude IS NOT NULL
+)
+SELECT listing_id, business_id, planar_km, haversine_km,
+  CASE WHEN haversine_km <> 0 THEN planar_km / haversine_km END AS ratio,
+  planar_km <= 1.0 AS within_planar, haversine_km <= 1.0 AS within_haversine
+FROM pairs WHERE planar_km <= 1.0 OR haversine_km <= 1.0"""
+
+EXPORT_DISTANCES_SQL = f"""
+WITH {_BOTH}
+SELECT l.id AS listing_id, v.business_id, {_PLANAR} AS distance_km
+FROM clean_listings l CROSS JOIN clean_venues v"""

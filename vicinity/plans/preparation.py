@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from vicinity.functions import text as X
 from vicinity.operators import aggregates, cleaning
-from vicinity.plans.pipeline import CONTROLS, Pipeline
+from vicinity.plans.pipeline import (
+    CONTROLS,
+    SQL_CLASSIFIED,
+    SQL_CLEAN_LISTINGS,
+    SQL_CLEAN_VENUES,
+    SQL_CURRENT,
+    SQL_MODEL_FRAME,
+    Pipeline,
+)
 
 
 def current_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,3 +219,116 @@ def city_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.sum(F.when(variant, F.col("_rows"))), F.lit(0)).cast("long").alias("variant_rows"),
         F.array_sort(F.collect_list(F.when(variant, F.col("city")))).alias("variant_values"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating each job's result independently, for tests.
+
+CURRENT_LISTINGS_SQL = f"WITH {SQL_CURRENT} SELECT * FROM current"
+
+CLEAN_LISTINGS_SQL = f"WITH {SQL_CLEAN_LISTINGS} SELECT * EXCLUDE (market) FROM clean_listings"
+
+CLEAN_VENUES_SQL = f"WITH {SQL_CLEAN_VENUES} SELECT * FROM clean_venues"
+
+VENUE_CATEGORIES_SQL = f"""
+WITH venue_base AS (SELECT DISTINCT ON (business_id) business_id, city, categories FROM venues_raw),
+{SQL_CLASSIFIED}
+SELECT business_id, city, cuisine_country, food_type, final_category FROM venue_labels"""
+
+QUARANTINE_LISTINGS_SQL = f"""
+WITH {SQL_CURRENT},
+judged AS (
+  SELECT id, scrape_id, market,
+    CASE WHEN price IS NULL OR price IN ('NA', '') THEN 'price_missing'
+         WHEN latitude IS NULL OR longitude IS NULL THEN 'coordinates_missing'
+         WHEN host_is_superhost IS NULL OR host_is_superhost NOT IN ('t', 'f')
+           OR host_identity_verified IS NULL OR host_identity_verified NOT IN ('t', 'f') THEN 'host_flag_invalid'
+    END AS reason
+  FROM current
+)
+SELECT * FROM judged WHERE reason IS NOT NULL"""
+
+ROOM_TYPE_LEVELS_SQL = f"""
+WITH {SQL_CURRENT}
+SELECT room_type, count(*) AS listing_count FROM current
+WHERE price IS NOT NULL AND price NOT IN ('NA', '') AND latitude IS NOT NULL AND longitude IS NOT NULL
+  AND host_is_superhost IN ('t', 'f') AND host_identity_verified IN ('t', 'f') AND room_type IS NOT NULL
+GROUP BY room_type"""
+
+MODEL_FRAME_SQL = f"WITH {SQL_MODEL_FRAME} SELECT * FROM model_frame"
+
+MODEL_FRAME_PREVIEW_SQL = f"WITH {SQL_MODEL_FRAME} SELECT * FROM model_frame ORDER BY id LIMIT 20"
+
+STAGE_ROW_COUNTS_SQL = f"""
+WITH {SQL_MODEL_FRAME}
+SELECT 'raw_listings' AS stage, (SELECT count(*) FROM listings_raw) AS row_count
+UNION ALL SELECT 'current_listings', (SELECT count(DISTINCT id) FROM listings_raw)
+UNION ALL SELECT 'clean_listings', (SELECT count(*) FROM clean_listings)
+UNION ALL SELECT 'raw_venues', (SELECT count(*) FROM venues_raw)
+UNION ALL SELECT 'clean_venues', (SELECT count(*) FROM clean_venues)
+UNION ALL SELECT 'listings_with_rating', (SELECT count(*) FROM with_nearby WHERE price IS NOT NULL AND avg_rating_nearby IS NOT NULL)
+UNION ALL SELECT 'model_frame', (SELECT count(*) FROM model_frame)"""
+
+IMPUTED_CONTROLS_SQL = f"""
+WITH {SQL_CLEAN_LISTINGS},
+med AS (SELECT median(accommodates) AS a, median(bedrooms) AS b, median(bathrooms) AS c FROM clean_listings)
+SELECT id, CAST(coalesce(accommodates, a) AS DOUBLE) AS accommodates, CAST(coalesce(bedrooms, b) AS DOUBLE) AS bedrooms,
+       CAST(coalesce(bathrooms, c) AS DOUBLE) AS bathrooms
+FROM clean_listings, med"""
+
+UNKNOWN_NEIGHBOURHOODS_SQL = f"""
+WITH {SQL_CURRENT}
+SELECT c.id, c.market, c.neighbourhood_cleansed FROM current c
+WHERE NOT EXISTS (SELECT 1 FROM neighbourhoods n WHERE n.market = c.market AND n.neighbourhood = c.neighbourhood_cleansed)"""
+
+DUPLICATE_KEYS_SQL = """
+WITH lk AS (
+  SELECT CAST(id AS VARCHAR) || ':' || CAST(scrape_id AS VARCHAR) AS key_value, count(*) AS row_count
+  FROM listings_raw GROUP BY id, scrape_id HAVING count(*) > 1
+), ld AS (
+  SELECT CAST(id AS VARCHAR) || ':' || CAST(scrape_id AS VARCHAR) AS key_value, count(*) AS distinct_rows
+  FROM (SELECT DISTINCT * FROM listings_raw) GROUP BY id, scrape_id
+), vk AS (
+  SELECT business_id AS key_value, count(*) AS row_count FROM venues_raw GROUP BY business_id HAVING count(*) > 1
+), vd AS (
+  SELECT business_id AS key_value, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM venues_raw) GROUP BY business_id
+)
+SELECT 'listings_raw' AS source_table, lk.key_value, lk.row_count, ld.distinct_rows FROM lk JOIN ld USING (key_value)
+UNION ALL
+SELECT 'venues_raw', vk.key_value, vk.row_count, vd.distinct_rows FROM vk JOIN vd USING (key_value)"""
+
+SCRAPE_COVERAGE_SQL = """
+SELECT market, scrape_id, min(last_scraped) AS last_scraped, count(*) AS rows, count(DISTINCT id) AS distinct_ids,
+  count(*) - count(DISTINCT id) AS repeated_rows,
+  CAST(sum(CASE WHEN epoch_us(ingested_at) > (CAST(last_scraped - DATE '1970-01-01' AS BIGINT) + 7) * 86400000000 THEN 1 ELSE 0 END) AS BIGINT) AS late_rows
+FROM listings_raw GROUP BY market, scrape_id"""
+
+PRICE_PARSE_AUDIT_SQL = f"""
+WITH {SQL_CURRENT},
+parsed AS (
+  SELECT market, price, TRY_CAST(replace(replace(price, '$', ''), ',', '') AS DECIMAL(38,18)) AS num FROM current
+),
+judged AS (
+  SELECT market, price,
+    CASE WHEN price IS NULL THEN 'null' WHEN price IN ('NA', '') THEN 'sentinel' WHEN num IS NULL THEN 'unparsable'
+         WHEN num <> floor(num) THEN 'fractional' ELSE 'whole' END AS outcome
+  FROM parsed
+)
+SELECT market, outcome, count(*) AS listings, min(price COLLATE "binary") AS example FROM judged GROUP BY market, outcome"""
+
+RULE_HIT_COUNTS_SQL = f"""
+WITH venue_base AS (SELECT DISTINCT ON (business_id) business_id, city, categories FROM venues_raw),
+{SQL_CLASSIFIED},
+hits AS (SELECT credited_rule AS rule_id, count(*) AS venues FROM venue_labels WHERE credited_rule IS NOT NULL GROUP BY 1)
+SELECT r.rule_id, r.tier, r.keyword, r.label, coalesce(h.venues, 0) AS venues
+FROM category_rules r LEFT JOIN hits h USING (rule_id)"""
+
+CITY_NAME_VARIANTS_SQL = """
+WITH markets AS (SELECT DISTINCT market FROM neighbourhoods),
+v AS (SELECT city, lower(regexp_replace(city, '^\\s+|\\s+$', '', 'g')) AS norm FROM venues_raw WHERE city IS NOT NULL)
+SELECT m.market,
+  count(CASE WHEN v.city = m.market THEN 1 END) AS exact_rows,
+  count(CASE WHEN v.city <> m.market THEN 1 END) AS variant_rows,
+  coalesce(list_sort(list_distinct(list(CASE WHEN v.city <> m.market THEN v.city END))), []) AS variant_values
+FROM markets m LEFT JOIN v ON v.norm = lower(m.market)
+GROUP BY m.market"""
