@@ -113,7 +113,8 @@ def test_distances(spark):
     ).collect()
     assert rows[0]["p"] == pytest.approx(5.0)
     assert rows[1]["h"] == pytest.approx(111.194927, abs=1e-6)
-    assert rows[2]["h"] == pytest.approx(20015.086796, abs=1e-6)
+    # asin(√h) is ill-conditioned at h = 1, so antipodes carry rounding of ~1e-4 km.
+    assert rows[2]["h"] == pytest.approx(20015.086796, abs=1e-3)
     assert rows[3]["h"] is None and rows[3]["p"] is None
 
 

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from vicinity import session
 from vicinity.functions import geo
 
 HAVERSINE = "haversine"
@@ -106,26 +107,6 @@ def radius_join(
     return pairs.withColumn(distance_col, dist).where(F.col(distance_col) <= F.lit(float(radius_km)))
 
 
-def neighbour_measures(
-    pairs: DataFrame, key: str, stars: str = "stars", weight: str = "review_count", prefix: str = ""
-) -> DataFrame:
-    """Per ``key``: count of neighbours, mean stars and review-weighted stars.
-
-    The weighted mean is NULL when any neighbour lacks stars or weight, or the
-    weights sum to zero.  The count includes neighbours without stars.
-    """
-    s, w = F.col(stars).cast("double"), F.col(weight).cast("double")
-    n = F.count(F.lit(1))
-    weighted = F.when(
-        (n == F.count(s * w)) & (F.sum(w) != 0), F.try_divide(F.sum(s * w), F.sum(w))
-    )
-    return pairs.groupBy(key).agg(
-        F.avg(s).alias(f"{prefix}avg_rating_nearby"),
-        weighted.alias(f"{prefix}weighted_avg_rating_nearby"),
-        n.alias(f"{prefix}restaurant_count_1km"),
-    )
-
-
 def with_neighbour_measures(
     listings: DataFrame,
     venues: DataFrame,
@@ -194,7 +175,7 @@ def nearest_k(
     k: int,
     start_km: float = 1.0,
     key: str = "id",
-    checkpoint=None,
+    checkpoint=session.cut_lineage,
 ) -> DataFrame:
     """The ``k`` nearest venues of each listing by great-circle distance.
 
@@ -202,7 +183,9 @@ def nearest_k(
     radius that holds at least ``k`` venues (then its k nearest all lie
     within it).  Each round joins only unsettled listings.  The last radius
     covers the whole sphere, so every listing is settled; a listing whose
-    venues number fewer than ``k`` gets all of them.
+    venues number fewer than ``k`` gets all of them.  The unsettled set is
+    materialised each round (``checkpoint``), which keeps the plan of round
+    i from nesting every earlier round.
     """
     L = listings.select(key, "latitude", "longitude").where(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
@@ -222,15 +205,12 @@ def nearest_k(
             done_keys = pending.select(key)
         else:
             done_keys = counts.where(F.col("_n") >= k).select(key)
-        if checkpoint is not None:
-            done_keys = checkpoint(done_keys)
+        done_keys = checkpoint(done_keys)
         top = top_k_per_key(pairs.join(done_keys, key, "left_semi"), key, order, k)
         settled_parts.append(top.select(key, "rank", "business_id", "distance_km"))
         if last:
             break
-        pending = pending.join(done_keys, key, "left_anti")
-        if checkpoint is not None:
-            pending = checkpoint(pending)
+        pending = checkpoint(pending.join(done_keys, key, "left_anti"))
     out = settled_parts[0]
     for p in settled_parts[1:]:
         out = out.unionByName(p)
@@ -243,7 +223,7 @@ def radius_to_reach(
     k: int,
     radii: Sequence[float],
     key: str = "id",
-    checkpoint=None,
+    checkpoint=session.cut_lineage,
 ) -> DataFrame:
     """Per listing, the smallest radius in ``radii`` holding at least ``k`` venues.
 
@@ -261,8 +241,7 @@ def radius_to_reach(
         pairs = radius_join(pending, V, r, HAVERSINE).select(key, F.lit(1).alias("_hit"))
         markers = pending.select(key, F.lit(None).cast("int").alias("_hit"))
         counts = pairs.unionByName(markers).groupBy(key).agg(F.count("_hit").alias("venue_count"))
-        if checkpoint is not None:
-            counts = checkpoint(counts)
+        counts = checkpoint(counts)
         reached = counts.where(F.col("venue_count") >= k).select(
             key, F.lit(float(r)).alias("radius_km"), "venue_count"
         )
@@ -274,7 +253,7 @@ def radius_to_reach(
                 )
             )
             break
-        pending = pending.join(reached.select(key), key, "left_anti")
+        pending = checkpoint(pending.join(reached.select(key), key, "left_anti"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
