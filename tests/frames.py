@@ -13,6 +13,8 @@ def _norm(v, digits):
         if math.isnan(v):
             return None
         return float(f"{v:.{digits}g}")
+    if isinstance(v, dict):
+        return tuple(_norm(x, digits) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
