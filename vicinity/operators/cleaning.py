@@ -66,11 +66,10 @@ def latest_rows(
     key = list(key)
     cols = list(columns) if columns is not None else df.columns
     rest = [c for c in cols if c not in key and c != order]
-    packed = F.struct(F.col(order), *[F.col(c) for c in rest])
+    lead = [] if order in key else [order]
+    packed = F.struct(F.col(order).alias("_order"), *[F.col(c) for c in lead + rest])
     merged = df.groupBy(*key).agg(F.max(packed).alias("_row"))
-    return merged.select(*[F.col(k) for k in key], *[F.col(f"_row.{c}").alias(c) for c in [order, *rest]]).select(
-        *[c for c in cols]
-    )
+    return merged.select(*[F.col(k) for k in key], *[F.col(f"_row.{c}").alias(c) for c in lead + rest]).select(*cols)
 
 
 def rejection_reason(df_cols=None) -> Column:
