@@ -85,8 +85,10 @@ RULES = [
     ],
 )
 def test_classification_precedence(spark, categories, expected):
-    df = spark.createDataFrame([(categories,)], "categories string")
-    row = cleaning.classified(df, RULES).collect()[0]
+    df = spark.createDataFrame([("b1", categories), ("b1", categories)], "business_id string, categories string")
+    rows = cleaning.classified(df, RULES).collect()
+    assert len(rows) == 1
+    row = rows[0]
     assert (row["cuisine_country"], row["food_type"], row["final_category"]) == expected
 
 

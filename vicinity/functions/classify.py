@@ -60,30 +60,34 @@ def _regex_quote(text: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in text)
 
 
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _rules_literal(rules: list[Rule]) -> Column:
-    return F.array(
-        *[
-            F.struct(
-                F.lit(r.keyword.lower()).alias("keyword"),
-                F.lit(r.label).alias("label"),
-                F.lit(r.rule_id).alias("rule_id"),
-            )
-            for r in rules
-        ]
+    """The rules as one literal array of (keyword, label, rule_id) structs.
+
+    Written as one SQL expression so building it is a single call, however
+    many rules there are.
+    """
+    items = ", ".join(
+        f"named_struct('keyword', {_sql_string(r.keyword.lower())}, 'label', {_sql_string(r.label)}, "
+        f"'rule_id', CAST({int(r.rule_id)} AS INT))"
+        for r in rules
     )
+    return F.expr(f"array({items})")
 
 
 def first_hit(tags: Column, rules: list[Rule]) -> Column:
     """Struct ``(keyword, label, rule_id)`` of the first matching rule, or NULL.
 
-    Tags are visited in order; for each tag the rules are visited in order.
+    ``tags`` must already be lower-cased.  Tags are visited in order; for each
+    tag the rules are visited in order.
     """
     if not rules:
         return F.lit(None).cast("struct<keyword:string,label:string,rule_id:int>")
     lit_rules = _rules_literal(rules)
-    per_tag = F.transform(
-        tags, lambda t: F.filter(lit_rules, lambda r: F.lower(t).contains(r["keyword"]))
-    )
+    per_tag = F.transform(tags, lambda t: F.filter(lit_rules, lambda r: t.contains(r["keyword"])))
     return F.get(F.flatten(per_tag), 0)
 
 
@@ -91,22 +95,31 @@ def tier_rules(rules: list[Rule], tier: int) -> list[Rule]:
     return [r for r in rules if r.tier == tier]
 
 
-def classify_columns(
-    tags: Column, rules: list[Rule], default: str = DEFAULT_LABEL
-) -> dict[str, Column]:
-    """Cuisine country, food type and final category of a tag list.
+def rule_hits(categories: Column, rules: list[Rule], sep: str = ", ") -> dict[str, Column]:
+    """The deciding tier-1 hit and, only when there is none, the tier-2 hit.
 
-    ``cuisine_country`` is the tier-1 label; ``food_type`` the tier-2 label,
-    searched only when the cuisine is the default; ``final_category`` the
-    cuisine unless it is the default, else the food type.  The ``*_rule_id``
-    columns tell which rule decided each label (NULL for the default).
+    Tags are lower-cased once; each search is one native expression.  Meant
+    for a projection of its own (Catalyst keeps a non-trivial expression that
+    is used several times in its own projection), so each search runs once
+    per row; ``labels_from_hits`` derives the labels.
     """
+    tags = F.transform(split_tags(categories, sep), lambda t: F.lower(t))
     hit1 = first_hit(tags, tier_rules(rules, 1))
     hit2 = first_hit(tags, tier_rules(rules, 2))
+    return {"_hit1": hit1, "_hit2": F.when(hit1.isNull(), hit2)}
+
+
+def labels_from_hits(default: str = DEFAULT_LABEL) -> dict[str, Column]:
+    """Cuisine country, food type and final category from the rule hits.
+
+    ``cuisine_country`` is the tier-1 label; ``food_type`` the tier-2 label,
+    used only when the cuisine is the default; ``final_category`` the cuisine
+    unless it is the default, else the food type.  The ``*_rule_id`` columns
+    tell which rule decided each label (NULL for the default).
+    """
+    hit1, hit2 = F.col("_hit1"), F.col("_hit2")
     cuisine = F.coalesce(hit1["label"], F.lit(default))
-    food = F.when(cuisine == default, F.coalesce(hit2["label"], F.lit(default))).otherwise(
-        F.lit(default)
-    )
+    food = F.when(cuisine == default, F.coalesce(hit2["label"], F.lit(default))).otherwise(F.lit(default))
     return {
         "cuisine_country": cuisine,
         "food_type": food,

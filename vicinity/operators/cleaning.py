@@ -67,9 +67,11 @@ def latest_rows(
     cols = list(columns) if columns is not None else df.columns
     rest = [c for c in cols if c not in key and c != order]
     lead = [] if order in key else [order]
-    packed = F.struct(F.col(order).alias("_order"), *[F.col(c) for c in lead + rest])
-    merged = df.groupBy(*key).agg(F.max(packed).alias("_row"))
-    return merged.select(*[F.col(k) for k in key], *[F.col(f"_row.{c}").alias(c) for c in lead + rest]).select(*cols)
+    fields = ", ".join(f"`{c}`" for c in lead + rest)
+    packed = F.expr(f"max(struct(`{order}` AS _order{', ' if fields else ''}{fields})) AS _row")
+    merged = df.groupBy(*key).agg(packed)
+    by_name = {**{k: f"`{k}`" for k in key}, **{c: f"_row.`{c}` AS `{c}`" for c in lead + rest}}
+    return merged.selectExpr(*[by_name[c] for c in cols])
 
 
 def rejection_reason(df_cols=None) -> Column:
@@ -103,8 +105,9 @@ def encode_listing(df: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
         derived[name] = X.membership_flag(amenity_items, item)
     derived.update(X.one_hot("room_type", ROOM_TYPES, "room_type"))
     out = df.withColumns(derived)
-    return out.select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in LISTINGS_CLEAN.fields], *extra
+    return out.selectExpr(
+        *[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in LISTINGS_CLEAN.fields],
+        *[f"`{c}`" for c in extra],
     )
 
 
@@ -127,14 +130,21 @@ def dedupe_by_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return df.dropDuplicates(list(key))
 
 
-def classified(df: DataFrame, rules: list[C.Rule], keep_rule_ids: bool = False) -> DataFrame:
-    """Add cuisine_country, food_type and final_category from ``categories``."""
-    tags = C.split_tags("categories")
-    cols = C.classify_columns(tags, rules)
+def classified(
+    df: DataFrame, rules: list[C.Rule], key: str = "business_id", keep_rule_ids: bool = False
+) -> DataFrame:
+    """One row per ``key`` with cuisine_country, food_type and final_category.
+
+    Rows sharing a key must be copies.  De-duplication comes first, so each
+    business is classified once, after the shuffle, with the parallelism of
+    the shuffle rather than of the input files.
+    """
+    hits = dedupe_by_key(df, [key]).withColumns(C.rule_hits(F.col("categories"), rules))
+    cols = C.labels_from_hits()
     if not keep_rule_ids:
         cols.pop("cuisine_rule_id")
         cols.pop("food_rule_id")
-    return df.withColumns(cols)
+    return hits.withColumns(cols).drop("_hit1", "_hit2")
 
 
 def food_venues(venues: DataFrame) -> DataFrame:
@@ -147,7 +157,6 @@ def clean_venue_rows(venues_raw: DataFrame, rules: list[C.Rule], city: str) -> D
     kept = food_venues(venues_raw.where(F.col("city") == city)).select(
         "business_id", "name", "address", "longitude", "latitude", "stars", "review_count", "categories"
     )
-    kept = dedupe_by_key(kept, ["business_id"])
     out = classified(kept, rules).withColumn(
         "categories_list", C.join_tags(C.split_tags("categories"))
     )
@@ -169,7 +178,7 @@ def clean_venue_rows(venues_raw: DataFrame, rules: list[C.Rule], city: str) -> D
 
 def venue_category_rows(venues_raw: DataFrame, rules: list[C.Rule], keep_rule_ids: bool = False) -> DataFrame:
     """Every business of every city, classified, one row per business."""
-    base = dedupe_by_key(venues_raw.select("business_id", "city", "categories"), ["business_id"])
+    base = venues_raw.select("business_id", "city", "categories")
     out = classified(base, rules, keep_rule_ids=keep_rule_ids)
     cols = ["business_id", "city", "categories", "cuisine_country", "food_type", "final_category"]
     if keep_rule_ids:

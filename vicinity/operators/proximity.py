@@ -20,7 +20,6 @@ columns and aggregate straight after the join.
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Sequence
 
@@ -82,19 +81,13 @@ def radius_join(
 
     L = located(left, llat, llon).withColumns(dict(zip(keys, lcells)))
     R = located(right, rlat, rlon).withColumns(dict(zip(keys, rcells)))
-    offsets = list(itertools.product((-1, 0, 1), repeat=dims))
-
     def expanded(df):
-        around = F.explode(
-            F.array(
-                *[
-                    F.struct(*[(F.col(k) + F.lit(o[d])).alias(k) for d, k in enumerate(keys)])
-                    for o in offsets
-                ]
-            )
-        ).alias("_nb")
-        base_cols = [c for c in df.columns if c not in keys]
-        return df.select(*base_cols, around).select(*base_cols, *[F.col(f"_nb.{k}").alias(k) for k in keys])
+        # Each point visits its own cell and the neighbouring cells: one
+        # explode of (cell - 1, cell, cell + 1) per axis, 3^dims rows per point.
+        for k in keys:
+            others = [c for c in df.columns if c != k]
+            df = df.select(*others, F.explode(F.sequence(F.col(k) - 1, F.col(k) + 1)).alias(k))
+        return df
 
     if expand == "right":
         R = expanded(R)

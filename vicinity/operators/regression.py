@@ -40,42 +40,48 @@ SINGULAR_TOLERANCE = 1e-10
 
 
 def complete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return df.where(cond)
+    """Rows with a value in every one of ``cols``."""
+    return df.where(" AND ".join(f"`{c}` IS NOT NULL" for c in cols)) if cols else df
+
+
+def _packed_agg(data: DataFrame, by: Sequence[str], exprs: list[str]) -> DataFrame:
+    """Aggregate ``exprs`` (SQL text, each ``expr AS name``) per group.
+
+    The aggregates travel as one struct expression, so building the plan
+    takes a single call however many moments there are.
+    """
+    grouped = data.groupBy(*by) if by else data.groupBy()
+    body = ", ".join(exprs)
+    return grouped.agg(F.expr(f"struct({body}) AS _m")).selectExpr(*[f"`{b}`" for b in by], "_m.*")
 
 
 def moments(df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """One row per group with n, means, centred cross products and x ranges."""
     k = len(xs)
-    data = complete_rows(df, [y, *xs]).select(
-        *[F.col(b) for b in by],
-        F.col(y).cast("double").alias("_y"),
-        *[F.col(x).cast("double").alias(f"_x{i}") for i, x in enumerate(xs)],
+    data = complete_rows(df, [y, *xs]).selectExpr(
+        *[f"`{b}`" for b in by],
+        f"CAST(`{y}` AS DOUBLE) AS _y",
+        *[f"CAST(`{x}` AS DOUBLE) AS _x{i}" for i, x in enumerate(xs)],
     )
-    aggs = [F.count(F.lit(1)).alias("n"), F.avg("_y").alias("y_mean"), F.var_pop("_y").alias("_vy")]
+    aggs = ["count(1) AS n", "avg(_y) AS y_mean", "var_pop(_y) AS y_var"]
     for i in range(k):
-        aggs.append(F.avg(f"_x{i}").alias(f"_mx{i}"))
-        aggs.append(F.min(f"_x{i}").alias(f"_lo{i}"))
-        aggs.append(F.max(f"_x{i}").alias(f"_hi{i}"))
-        aggs.append(F.covar_pop(f"_x{i}", "_y").alias(f"_cxy{i}"))
-        for j in range(i, k):
-            aggs.append(F.covar_pop(f"_x{i}", f"_x{j}").alias(f"_cxx{i}_{j}"))
-    grouped = data.groupBy(*by) if by else data.groupBy()
-    m = grouped.agg(*aggs)
-    return m.select(
-        *[F.col(b) for b in by],
+        aggs += [f"avg(_x{i}) AS _mx{i}", f"min(_x{i}) AS _lo{i}", f"max(_x{i}) AS _hi{i}", f"covar_pop(_x{i}, _y) AS _cxy{i}"]
+        aggs += [f"covar_pop(_x{i}, _x{j}) AS _cxx{i}_{j}" for j in range(i, k)]
+    m = _packed_agg(data, by, aggs)
+
+    def arr(names):
+        return "array(" + ", ".join(names) + ")"
+
+    return m.selectExpr(
+        *[f"`{b}`" for b in by],
         "n",
         "y_mean",
-        F.col("_vy").alias("y_var"),
-        F.array(*[F.col(f"_mx{i}") for i in range(k)]).alias("x_mean"),
-        F.array(*[F.col(f"_lo{i}") for i in range(k)]).alias("x_min"),
-        F.array(*[F.col(f"_hi{i}") for i in range(k)]).alias("x_max"),
-        F.array(*[F.col(f"_cxy{i}") for i in range(k)]).alias("xy_cov"),
-        F.array(
-            *[F.col(f"_cxx{min(i, j)}_{max(i, j)}") for i in range(k) for j in range(k)]
-        ).alias("xx_cov"),
+        "y_var",
+        arr([f"_mx{i}" for i in range(k)]) + " AS x_mean",
+        arr([f"_lo{i}" for i in range(k)]) + " AS x_min",
+        arr([f"_hi{i}" for i in range(k)]) + " AS x_max",
+        arr([f"_cxy{i}" for i in range(k)]) + " AS xy_cov",
+        arr([f"_cxx{min(i, j)}_{max(i, j)}" for i in range(k) for j in range(k)]) + " AS xx_cov",
     )
 
 
@@ -338,26 +344,25 @@ def joint_moments(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) ->
     """
     cols = list(cols)
     k = len(cols)
-    data = complete_rows(df, cols).select(
-        *[F.col(b) for b in by], *[F.col(c).cast("double").alias(f"_v{i}") for i, c in enumerate(cols)]
+    data = complete_rows(df, cols).selectExpr(
+        *[f"`{b}`" for b in by], *[f"CAST(`{c}` AS DOUBLE) AS _v{i}" for i, c in enumerate(cols)]
     )
-    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs = ["count(1) AS n"]
     for i in range(k):
-        aggs += [
-            F.avg(f"_v{i}").alias(f"_m{i}"),
-            F.min(f"_v{i}").alias(f"_lo{i}"),
-            F.max(f"_v{i}").alias(f"_hi{i}"),
-        ]
-        for j in range(i, k):
-            aggs.append(F.covar_pop(f"_v{i}", f"_v{j}").alias(f"_c{i}_{j}"))
-    grouped = data.groupBy(*by) if by else data.groupBy()
-    return grouped.agg(*aggs).select(
-        *[F.col(b) for b in by],
+        aggs += [f"avg(_v{i}) AS _m{i}", f"min(_v{i}) AS _lo{i}", f"max(_v{i}) AS _hi{i}"]
+        aggs += [f"covar_pop(_v{i}, _v{j}) AS _c{i}_{j}" for j in range(i, k)]
+    m = _packed_agg(data, by, aggs)
+
+    def arr(names):
+        return "array(" + ", ".join(names) + ")"
+
+    return m.selectExpr(
+        *[f"`{b}`" for b in by],
         "n",
-        F.array(*[F.col(f"_m{i}") for i in range(k)]).alias("mean"),
-        F.array(*[F.col(f"_lo{i}") for i in range(k)]).alias("min"),
-        F.array(*[F.col(f"_hi{i}") for i in range(k)]).alias("max"),
-        F.array(*[F.col(f"_c{min(i, j)}_{max(i, j)}") for i in range(k) for j in range(k)]).alias("cov"),
+        arr([f"_m{i}" for i in range(k)]) + " AS mean",
+        arr([f"_lo{i}" for i in range(k)]) + " AS min",
+        arr([f"_hi{i}" for i in range(k)]) + " AS max",
+        arr([f"_c{min(i, j)}_{max(i, j)}" for i in range(k) for j in range(k)]) + " AS cov",
     )
 
 

@@ -32,6 +32,10 @@ MEASURES = ("avg_rating_nearby", "weighted_avg_rating_nearby", "restaurant_count
 RADIUS_KM = 1.0
 
 
+#: Rule lists already fetched, by (application, folder): a small fixed table.
+_RULES: dict[tuple[str, str], list[C.Rule]] = {}
+
+
 class Pipeline:
     def __init__(
         self,
@@ -50,7 +54,10 @@ class Pipeline:
     # -- inputs ---------------------------------------------------------
     @cached_property
     def rules(self) -> list[C.Rule]:
-        return C.load_rules(self.inputs.category_rules)
+        key = (self.spark.sparkContext.applicationId, self.inputs.folder)
+        if key not in _RULES:
+            _RULES[key] = C.load_rules(self.inputs.category_rules)
+        return _RULES[key]
 
     # -- listings -------------------------------------------------------
     @cached_property
@@ -93,7 +100,6 @@ class Pipeline:
         kept = cleaning.food_venues(raw).select(
             "business_id", "city", "latitude", "longitude", "stars", "review_count", "categories"
         )
-        kept = cleaning.dedupe_by_key(kept, ["business_id"])
         return cleaning.classified(kept, self.rules)
 
     # -- proximity ------------------------------------------------------
@@ -120,12 +126,14 @@ def complete_model_rows(frame: DataFrame) -> DataFrame:
     String values equal to a missing-value token count as missing.
     """
     string_cols = [f.name for f in frame.schema.fields if f.dataType.typeName() == "string"]
-    cond = F.col("price").isNotNull() & F.col("avg_rating_nearby").isNotNull()
-    for c in frame.columns:
-        cond = cond & F.col(c).isNotNull()
-    for c in string_cols:
-        cond = cond & ~F.col(c).isin(list(X.MISSING_TOKENS))
-    return frame.where(cond)
+    tokens = ", ".join(_sql_literal(t) for t in X.MISSING_TOKENS)
+    terms = [f"`{c}` IS NOT NULL" for c in frame.columns]
+    terms += [f"`{c}` NOT IN ({tokens})" for c in string_cols]
+    return frame.where(" AND ".join(terms))
+
+
+def _sql_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 CLEAN_COLUMNS = [f.name for f in LISTINGS_CLEAN.fields]

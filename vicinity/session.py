@@ -36,6 +36,9 @@ def build_session(master: str = "local[*]", app_name: str = "vicinity", **conf:
     builder = SparkSession.builder.master(master).appName(app_name)
     merged = dict(RECOMMENDED_CONF)
     merged.setdefault("spark.ui.enabled", "false")
+    # Call-site capture costs several driver round trips per API call; plan
+    # building for the wide projections here is much faster without it.
+    merged.setdefault("spark.python.sql.dataFrameDebugging.enabled", "false")
     merged.update({k.replace("_", "."): v for k, v in conf.items()})
     for key, value in merged.items():
         builder = builder.config(key, value)

@@ -3,23 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vicinity.sources.schemas import TABLE_SCHEMAS
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` and conform it to the declared schema.
+    """Read ``<folder>/<name>.parquet`` with the table's declared schema.
 
-    Columns are selected and cast by name, so extra columns in the files are
-    pruned at the scan and a reordered file still lines up.
+    The reader matches columns by name, so extra columns in the files are
+    never read and a reordered file still lines up; no inference pass runs.
     """
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    df = spark.read.parquet(path)
     schema = TABLE_SCHEMAS.get(name)
     if schema is None:
-        return df
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 class Inputs:
