@@ -125,7 +125,9 @@ def with_neighbour_measures(
     pairs = radius_join(L, V, radius_km, metric).select(
         key, "v_stars", "v_weight", F.lit(1).alias("v_hit")
     )
-    markers = listings.select(
+    # Markers come from the same projected subtree as the join input, so the
+    # listings are computed (and shuffled) once and the exchange is reused.
+    markers = L.select(
         key,
         F.lit(None).cast("double").alias("v_stars"),
         F.lit(None).cast("double").alias("v_weight"),
@@ -155,10 +157,11 @@ def top_k_per_key(df: DataFrame, key: str, order: Sequence, k: int, rank_col: st
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
-def doubling_schedule(start_km: float, stop_km: float) -> list[float]:
+def growing_schedule(start_km: float, stop_km: float, factor: float = 4.0) -> list[float]:
+    """Radii from ``start_km`` multiplied by ``factor`` until ``stop_km`` is covered."""
     radii = [start_km]
     while radii[-1] < stop_km:
-        radii.append(radii[-1] * 2)
+        radii.append(radii[-1] * factor)
     return radii
 
 
@@ -169,10 +172,11 @@ def nearest_k(
     start_km: float = 1.0,
     key: str = "id",
     checkpoint=session.cut_lineage,
+    factor: float = 4.0,
 ) -> DataFrame:
     """The ``k`` nearest venues of each listing by great-circle distance.
 
-    Exact search by doubling the radius: a listing is settled at the first
+    Exact search by growing the radius: a listing is settled at the first
     radius that holds at least ``k`` venues (then its k nearest all lie
     within it).  Each round joins only unsettled listings.  The last radius
     covers the whole sphere, so every listing is settled; a listing whose
@@ -189,7 +193,7 @@ def nearest_k(
     order = [F.col("distance_km").asc(), F.col("business_id").asc()]
     settled_parts = []
     pending = L
-    radii = doubling_schedule(start_km, MAX_ARC_KM)
+    radii = growing_schedule(start_km, MAX_ARC_KM, factor)
     for i, r in enumerate(radii):
         pairs = radius_join(pending, V, r, HAVERSINE)
         last = i == len(radii) - 1
@@ -217,36 +221,49 @@ def radius_to_reach(
     radii: Sequence[float],
     key: str = "id",
     checkpoint=session.cut_lineage,
+    per_round: int = 3,
 ) -> DataFrame:
     """Per listing, the smallest radius in ``radii`` holding at least ``k`` venues.
 
-    Rounds go through the radii in order and only join listings not yet
-    settled.  Unsettled listings get NULL and their count at the last radius.
+    Radii are taken ``per_round`` at a time: one join at the largest radius of
+    the round counts the venues within each of its radii, and only listings
+    not yet settled go on to the next round.  Dense areas settle in the first
+    round at small radii, so pair counts stay low where venues crowd.
+    Unsettled listings get NULL and their count at the last radius.
     """
+    radii = sorted(float(r) for r in radii)
     L = listings.select(key, "latitude", "longitude")
     V = venues.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         F.col("latitude").alias("v_latitude"), F.col("longitude").alias("v_longitude")
     )
+    rounds = [radii[i : i + per_round] for i in range(0, len(radii), per_round)]
     parts = []
     pending = L
-    for i, r in enumerate(radii):
-        last = i == len(radii) - 1
-        pairs = radius_join(pending, V, r, HAVERSINE).select(key, F.lit(1).alias("_hit"))
-        markers = pending.select(key, F.lit(None).cast("int").alias("_hit"))
-        counts = pairs.unionByName(markers).groupBy(key).agg(F.count("_hit").alias("venue_count"))
-        counts = checkpoint(counts)
-        reached = counts.where(F.col("venue_count") >= k).select(
-            key, F.lit(float(r)).alias("radius_km"), "venue_count"
+    for n, group in enumerate(rounds):
+        last = n == len(rounds) - 1
+        pairs = radius_join(pending, V, group[-1], HAVERSINE).select(key, "distance_km")
+        markers = pending.select(key, F.lit(None).cast("double").alias("distance_km"))
+        counts = (
+            pairs.unionByName(markers)
+            .groupBy(key)
+            .agg(*[F.count(F.when(F.col("distance_km") <= r, 1)).alias(f"_n{i}") for i, r in enumerate(group)])
+        )
+        reached = F.coalesce(
+            *[F.when(F.col(f"_n{i}") >= k, F.struct(F.lit(r).alias("radius_km"), F.col(f"_n{i}").alias("venue_count")))
+              for i, r in enumerate(group)]
+        )
+        counts = checkpoint(counts.withColumn("_reached", reached))
+        parts.append(
+            counts.where(F.col("_reached").isNotNull()).select(key, "_reached.radius_km", "_reached.venue_count")
         )
-        parts.append(reached)
         if last:
             parts.append(
-                counts.where(F.col("venue_count") < k).select(
-                    key, F.lit(None).cast("double").alias("radius_km"), "venue_count"
+                counts.where(F.col("_reached").isNull()).select(
+                    key, F.lit(None).cast("double").alias("radius_km"), F.col(f"_n{len(group) - 1}").alias("venue_count")
                 )
             )
             break
-        pending = checkpoint(pending.join(reached.select(key), key, "left_anti"))
+        pending = checkpoint(pending.join(counts.where(F.col("_reached").isNull()).select(key), key, "left_semi"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -74,6 +74,16 @@ class Pipeline:
     def clean_listings(self) -> DataFrame:
         return cleaning.clean_listing_rows(self.current_for_cleaning)
 
+    @cached_property
+    def clean_listings_once(self) -> DataFrame:
+        """The cleaned listings, materialised when several passes read them.
+
+        Deriving them means a full shuffle of the raw snapshots; the model
+        frame reads them twice (neighbour search and join back), so they are
+        written once instead of computed twice.
+        """
+        return self.maybe_cut(self.clean_listings)
+
     @cached_property
     def clean_listings_with_market(self) -> DataFrame:
         """Cleaned listings plus the market of their current row."""
@@ -109,7 +119,9 @@ class Pipeline:
 
     @cached_property
     def listings_with_nearby(self) -> DataFrame:
-        return self.clean_listings.join(self.nearby, "id")
+        listings = self.clean_listings_once
+        measures = proximity.with_neighbour_measures(listings, self.clean_venues, self.radius_km)
+        return listings.join(measures, "id")
 
     @cached_property
     def model_frame(self) -> DataFrame:
