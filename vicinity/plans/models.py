@@ -473,3 +473,110 @@ def model_summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         ]
     )
     return spark.createDataFrame(lines, schema)
+
+
+#: Poisson(1) cumulative probabilities: P(K ≤ k) for k = 0..12.
+_POISSON1_CDF = tuple(sum(math.exp(-1.0) / math.factorial(j) for j in range(k + 1)) for k in range(13))
+
+
+def poisson_one(u: F.Column) -> F.Column:
+    """A Poisson(1) draw from a uniform ``u`` in [0, 1), by inverting the CDF."""
+    out = F.lit(len(_POISSON1_CDF))
+    for k in reversed(range(len(_POISSON1_CDF))):
+        out = F.when(u < F.lit(_POISSON1_CDF[k]), F.lit(k)).otherwise(out)
+    return out
+
+
+def bootstrap_trend_band(
+    spark: SparkSession,
+    tables_dir: str,
+    replicates: int = 100,
+    points: int = 100,
+    level: float = 0.95,
+    seed: int = 20240101,
+) -> DataFrame:
+    """Fitted lines with percentile bootstrap bands, reproducible by seed.
+
+    A Poisson bootstrap: every row enters replicate b with a Poisson(1) weight
+    drawn from a hash of (seed, row id, b), so replicates need no resampling
+    pass and the same seed gives the same band.  Weighted sums per (line,
+    group, replicate) are aggregated straight after the rows are repeated
+    (map-side), each replicate's line is evaluated on the chart grid, and the
+    band is the replicates' percentiles at each grid point.
+    """
+    partial, _ = _partial_frame(Pipeline(spark, tables_dir))
+    arr = F.array(
+        *[
+            F.struct(
+                F.lit(name).alias("line"),
+                (F.col("neighbourhood_cleansed") if grouped else F.lit(None).cast("string")).alias("neighbourhood"),
+                F.col(y).cast("double").alias("y"),
+                F.col(x).cast("double").alias("x"),
+            )
+            for name, y, x, grouped in TREND_LINES
+        ]
+    )
+    stacked = partial.select("id", F.explode(arr).alias("_t")).select("id", "_t.*").where(
+        F.col("x").isNotNull() & F.col("y").isNotNull()
+    )
+    fits = R.ols(stacked, "y", ["x"], by=["line", "neighbourhood"], min_rows=3, level=level).where(~F.col("singular"))
+    grid = fits.select(
+        "line",
+        "neighbourhood",
+        F.col("estimate")[0].alias("_a"),
+        F.col("estimate")[1].alias("_b"),
+        F.col("x_min")[0].alias("_lo"),
+        (F.col("x_max")[0] - F.col("x_min")[0]).alias("_span"),
+    )
+    u = F.pmod(F.xxhash64(F.lit(seed), F.col("id"), F.col("line"), F.col("_rep")), F.lit(2**53)).cast(
+        "double"
+    ) / F.lit(float(2**53))
+    weighted = stacked.select(
+        "id", "line", "neighbourhood", "x", "y", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("_rep")
+    ).withColumn("w", poisson_one(u).cast("double"))
+    sums = weighted.groupBy("line", "neighbourhood", "_rep").agg(
+        F.sum("w").alias("sw"),
+        F.sum(F.col("w") * F.col("x")).alias("swx"),
+        F.sum(F.col("w") * F.col("y")).alias("swy"),
+        F.sum(F.col("w") * F.col("x") * F.col("x")).alias("swxx"),
+        F.sum(F.col("w") * F.col("x") * F.col("y")).alias("swxy"),
+    )
+    denom = F.col("sw") * F.col("swxx") - F.col("swx") * F.col("swx")
+    slope = F.when(denom > 1e-12 * F.col("sw") * F.col("swxx"), (F.col("sw") * F.col("swxy") - F.col("swx") * F.col("swy")) / denom)
+    reps = sums.select(
+        "line", "neighbourhood", "_rep", slope.alias("_rb"), ((F.col("swy") - slope * F.col("swx")) / F.col("sw")).alias("_ra")
+    ).where(F.col("_rb").isNotNull())
+    g = grid.withColumnRenamed("line", "_gl").withColumnRenamed("neighbourhood", "_gn")
+    # Overall lines carry a NULL neighbourhood, so the keys are matched null-safely.
+    joined = reps.join(
+        g, (reps["line"] == g["_gl"]) & reps["neighbourhood"].eqNullSafe(g["_gn"]), "inner"
+    ).drop("_gl", "_gn")
+    at = joined.select(
+        "line",
+        "neighbourhood",
+        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"),
+        "_ra",
+        "_rb",
+        "_a",
+        "_b",
+        "_lo",
+        "_span",
+    ).withColumn("x", F.col("_lo") + F.col("point") * F.col("_span") / F.lit(points - 1))
+    tail = (1.0 - level) / 2.0
+    return (
+        at.groupBy("line", "neighbourhood", "point")
+        .agg(
+            F.first("x").alias("x"),
+            F.first(F.col("_a") + F.col("_b") * F.col("x")).alias("y_hat"),
+            F.percentile_approx(F.col("_ra") + F.col("_rb") * F.col("x"), [tail, 1.0 - tail], 10_000).alias("_q"),
+        )
+        .select(
+            "line",
+            "neighbourhood",
+            F.col("point").cast("int").alias("point"),
+            "x",
+            "y_hat",
+            F.col("_q")[0].alias("lower"),
+            F.col("_q")[1].alias("upper"),
+        )
+    )

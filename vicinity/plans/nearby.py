@@ -162,6 +162,92 @@ def rating_panel(
     )
 
 
+#: A dashboard session: the opening state, then a user moving the radius
+#: slider, setting the category filter and clearing the name lookup.
+DEFAULT_SESSION = (
+    (DEFAULT_NAMES, 1.0, ()),
+    (DEFAULT_NAMES, 0.5, ()),
+    (DEFAULT_NAMES, 2.0, ()),
+    (DEFAULT_NAMES, 2.0, DEFAULT_CATEGORIES),
+    ((), 1.0, ()),
+)
+
+
+def dashboard_session(spark: SparkSession, tables_dir: str, steps=DEFAULT_SESSION) -> DataFrame:
+    """Rating panels for a sequence of dashboard states, in one job.
+
+    Each step is (names, radius_km, categories), with the meaning of
+    ``rating_panel`` (empty names: every listing; empty categories: every
+    venue).  One radius join at the widest radius serves every step; each
+    pair is then kept for the steps whose filters it passes, and listings
+    with nothing in range still get a row per step.
+    """
+    p = Pipeline(spark, tables_dir)
+    steps = [(tuple(n), float(r), tuple(c)) for n, r, c in steps]
+    all_names = () if any(not n for n, _, _ in steps) else tuple(sorted({x for n, _, _ in steps for x in n}))
+    picked = _picked(p.clean_listings, all_names)
+    pairs = proximity.radius_join(picked, _venue_side(p.clean_venues), max(r for _, r, _ in steps), proximity.PLANAR)
+
+    def step_filter(name_col, dist_col, cat_col):
+        conds = []
+        for i, (names, radius, cats) in enumerate(steps):
+            c = F.lit(True)
+            if names:
+                c = c & name_col.isin(list(names))
+            if dist_col is not None:
+                c = c & (dist_col <= F.lit(radius))
+            if cats and cat_col is not None:
+                c = c & cat_col.isin(list(cats))
+            conds.append(F.when(c, F.lit(i)))
+        return F.explode(F.filter(F.array(*conds), lambda x: x.isNotNull())).alias("step")
+
+    hits = pairs.select(
+        "listing_id",
+        "listing_name",
+        "stars",
+        "review_count",
+        F.lit(1).alias("_hit"),
+        step_filter(F.col("listing_name"), F.col("distance_km"), F.col("final_category")),
+    )
+    markers = picked.select(
+        "listing_id",
+        "listing_name",
+        F.lit(None).cast("double").alias("stars"),
+        F.lit(None).cast("long").alias("review_count"),
+        F.lit(None).cast("int").alias("_hit"),
+        step_filter(F.col("listing_name"), None, None),
+    )
+    s, w, hit = F.col("stars"), F.col("review_count").cast("double"), F.col("_hit")
+    n = F.count(hit)
+    weighted = F.when(
+        (n > 0) & (n == F.count(F.when(hit.isNotNull(), s * w))) & (F.sum(w) != 0),
+        F.try_divide(F.sum(s * w), F.sum(w)),
+    )
+    radius_of = F.element_at(F.array(*[F.lit(r) for _, r, _ in steps]), F.col("step") + 1)
+    return (
+        hits.unionByName(markers)
+        .groupBy("step", "listing_id", "listing_name")
+        .agg(
+            n.alias("venue_count"),
+            F.avg(s).alias("avg_stars"),
+            weighted.alias("weighted_stars"),
+            F.min(s).alias("min_stars"),
+            F.max(s).alias("max_stars"),
+        )
+        .select(
+            F.col("step").cast("int").alias("step"),
+            radius_of.alias("radius_km"),
+            "listing_id",
+            "listing_name",
+            "venue_count",
+            "avg_stars",
+            "weighted_stars",
+            "min_stars",
+            "max_stars",
+        )
+    )
+
+
 def top_venues_nearby(spark: SparkSession, tables_dir: str, radius_km: float = 1.0, k: int = 5) -> DataFrame:
     """The best ``k`` restaurants within the radius of every cleaned listing."""
     p = Pipeline(spark, tables_dir)
