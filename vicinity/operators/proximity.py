@@ -58,15 +58,21 @@ def radius_join(
     metric: str = HAVERSINE,
     left_coords: tuple[str, str] = ("latitude", "longitude"),
     right_coords: tuple[str, str] = ("v_latitude", "v_longitude"),
-    distance_col: str = "distance_km",
+    distance_col: str | None = "distance_km",
     expand: str = "right",
 ) -> DataFrame:
     """Pairs of ``left`` and ``right`` rows within ``radius_km`` (inclusive).
 
     The two inputs must have disjoint column names.  Rows with a NULL
     coordinate never pair.  The result has every column of both inputs plus
-    ``distance_col``.  ``expand`` names the side copied to neighbouring cells
-    (choose the smaller one).
+    ``distance_col`` (left out when it is None).  ``expand`` names the side
+    copied to neighbouring cells (choose the smaller one).
+
+    For the great-circle metric the test runs on the chord between the
+    points' 3-D positions, computed once per point: a pair whose squared chord
+    is clearly below (above) the chord of the radius is in (out); only pairs
+    within a 1e-9 relative band of the threshold evaluate the haversine, so
+    the result is exactly the haversine rule at a fraction of its cost.
     """
     if radius_km < 0 or math.isnan(radius_km):
         raise ValueError("radius must be a non-negative number")
@@ -81,6 +87,11 @@ def radius_join(
 
     L = located(left, llat, llon).withColumns(dict(zip(keys, lcells)))
     R = located(right, rlat, rlon).withColumns(dict(zip(keys, rcells)))
+    helper = list(keys)
+    if metric == HAVERSINE:
+        L = L.withColumns(dict(zip(("_lx", "_ly", "_lz"), geo.sphere_xyz(llat, llon))))
+        R = R.withColumns(dict(zip(("_rx", "_ry", "_rz"), geo.sphere_xyz(rlat, rlon))))
+        helper += ["_lx", "_ly", "_lz", "_rx", "_ry", "_rz"]
     def expanded(df):
         # Each point visits its own cell and the neighbouring cells: one
         # explode of (cell - 1, cell, cell + 1) per axis, 3^dims rows per point.
@@ -95,9 +106,21 @@ def radius_join(
         L = expanded(L)
     else:
         raise ValueError("expand must be 'left' or 'right'")
-    pairs = L.join(R, on=keys, how="inner").drop(*keys)
+    pairs = L.join(R, on=keys, how="inner")
     dist = distance(metric, F.col(llat), F.col(llon), F.col(rlat), F.col(rlon))
-    return pairs.withColumn(distance_col, dist).where(F.col(distance_col) <= F.lit(float(radius_km)))
+    exact = dist <= F.lit(float(radius_km))
+    if metric == HAVERSINE:
+        c2 = geo.chord_for_arc_km(float(radius_km)) ** 2
+        d2 = (
+            F.pow(F.col("_lx") - F.col("_rx"), 2)
+            + F.pow(F.col("_ly") - F.col("_ry"), 2)
+            + F.pow(F.col("_lz") - F.col("_rz"), 2)
+        )
+        keep = (d2 <= F.lit(c2 * (1 - 1e-9))) | ((d2 <= F.lit(c2 * (1 + 1e-9) + 1e-18)) & exact)
+    else:
+        keep = exact
+    kept = pairs.where(keep).drop(*helper)
+    return kept.withColumn(distance_col, dist) if distance_col else kept
 
 
 def with_neighbour_measures(
@@ -122,7 +145,7 @@ def with_neighbour_measures(
         F.col("stars").cast("double").alias("v_stars"),
         F.col("review_count").cast("double").alias("v_weight"),
     )
-    pairs = radius_join(L, V, radius_km, metric).select(
+    pairs = radius_join(L, V, radius_km, metric, distance_col=None).select(
         key, "v_stars", "v_weight", F.lit(1).alias("v_hit")
     )
     # Markers come from the same projected subtree as the join input, so the

@@ -14,29 +14,27 @@ from vicinity.plans.models import COUNT, PRICE, RATING
 from vicinity.plans.pipeline import CONTROLS, Pipeline, complete_model_rows
 
 
-def _market_nearby(p: Pipeline) -> DataFrame:
-    venues = p.food_venues_all_cities
-    measures = proximity.with_neighbour_measures(p.clean_listings_with_market, venues, p.radius_km)
-    return p.clean_listings_with_market.select("id", "market").join(measures, "id")
+def _market_measures(p: Pipeline) -> DataFrame:
+    """Neighbour measures of every cleaned listing against food venues of all cities."""
+    return proximity.with_neighbour_measures(p.clean_listings_with_market, p.food_venues_all_cities, p.radius_km)
 
 
 def market_nearby_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cleaned listing of any market: restaurants of any city within 1 km."""
-    p = Pipeline(spark, tables_dir)
-    return _market_nearby(p).select(
+    p = Pipeline(spark, tables_dir, materialise=False)
+    listings = p.clean_listings_with_market.select("id", "market")
+    return listings.join(_market_measures(p), "id").select(
         "id", "market", "avg_rating_nearby", "weighted_avg_rating_nearby", "restaurant_count_1km"
     )
 
 
 def _listings_with_market_nearby(p: Pipeline) -> DataFrame:
-    return p.clean_listings_with_market.join(_market_nearby(p).drop("market"), "id")
+    return p.clean_listings_with_market.join(_market_measures(p), "id")
 
 
 def market_frame(p: Pipeline) -> DataFrame:
     """The model frame rules applied to all markets' listings, with market."""
-    joined = _listings_with_market_nearby(p)
-    complete = complete_model_rows(joined.drop("market"))
-    return p.maybe_cut(complete.join(joined.select("id", "market"), "id"))
+    return p.maybe_cut(complete_model_rows(_listings_with_market_nearby(p), keep=("market",)))
 
 
 def market_price_effects(spark: SparkSession, tables_dir: str, min_rows: int = 6) -> DataFrame:

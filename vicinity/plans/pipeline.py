@@ -86,9 +86,10 @@ class Pipeline:
 
     @cached_property
     def clean_listings_with_market(self) -> DataFrame:
-        """Cleaned listings plus the market of their current row."""
+        """Cleaned listings plus the market of their current row (materialised:
+        the cross-market jobs read them in several passes)."""
         current = self.current_for_cleaning.where(cleaning.passes_cleaning())
-        return cleaning.encode_listing(current, extra=("market",))
+        return self.maybe_cut(cleaning.encode_listing(current, extra=("market",)))
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -132,14 +133,16 @@ class Pipeline:
         return session.cut_lineage(df) if self.materialise else df
 
 
-def complete_model_rows(frame: DataFrame) -> DataFrame:
+def complete_model_rows(frame: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rows with a price and a nearby rating, and no missing value anywhere.
 
-    String values equal to a missing-value token count as missing.
+    String values equal to a missing-value token count as missing.  Columns
+    in ``keep`` ride along without being checked.
     """
-    string_cols = [f.name for f in frame.schema.fields if f.dataType.typeName() == "string"]
+    checked = [f for f in frame.schema.fields if f.name not in keep]
+    string_cols = [f.name for f in checked if f.dataType.typeName() == "string"]
     tokens = ", ".join(_sql_literal(t) for t in X.MISSING_TOKENS)
-    terms = [f"`{c}` IS NOT NULL" for c in frame.columns]
+    terms = [f"`{f.name}` IS NOT NULL" for f in checked]
     terms += [f"`{c}` NOT IN ({tokens})" for c in string_cols]
     return frame.where(" AND ".join(terms))
 
