@@ -398,7 +398,7 @@ def export_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB): the same results from a plain cross join.
+# Expected-result SQL (DuckDB): the same results from a plain cross join.
 
 _BOTH = SQL_CLEAN_LISTINGS + "," + SQL_CLEAN_VENUES
 _PLANAR = sql_planar("l.latitude", "l.longitude", "v.latitude", "v.longitude")

@@ -155,7 +155,7 @@ CLEAN_COLUMNS = [f.name for f in LISTINGS_CLEAN.fields]
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for tests: the same results stated independently,
+# Expected-result SQL (DuckDB) for tests: the same results stated independently,
 # with a window for the latest snapshot, set-based classification and a plain
 # cross join for distances.  Fragments are shared by the queries' statements.
 

@@ -222,7 +222,7 @@ def city_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating each job's result independently, for tests.
+# Expected-result SQL (DuckDB) stating each job's result independently, for tests.
 
 CURRENT_LISTINGS_SQL = f"WITH {SQL_CURRENT} SELECT * FROM current"
 
