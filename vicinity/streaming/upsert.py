@@ -45,7 +45,7 @@ class UpsertTable:
     def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch of changed rows (with a ``_live`` column)."""
         name = self._batch_name(batch_id)
-        if name in self.publisher.completed_stages(LOG_RUN):
+        if name in self.publisher.completed_stages(LOG_RUN, table=name):
             return
         merged = latest_rows(rows, key=self.key, order=self.order)
         self.publisher.write_stage(LOG_RUN, name, merged, publish.PARQUET)
