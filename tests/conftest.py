@@ -21,7 +21,12 @@ def data_dir(scale: str) -> str:
 def spark():
     from vicinity.session import build_session
 
-    s = build_session("local[4]", spark_sql_shuffle_partitions="8", spark_driver_memory="6g")
+    s = build_session(
+        "local[4]",
+        spark_sql_shuffle_partitions="8",
+        spark_driver_memory="6g",
+        spark_sql_warehouse_dir=tempfile.mkdtemp(prefix="vicinity-warehouse-"),
+    )
     s.sparkContext.setLogLevel("ERROR")
     s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="vicinity-test-"))
     yield s

@@ -215,3 +215,21 @@ def test_nearest_k_counts_every_listing(spark):
     got = proximity.nearest_k(L, V, 2).orderBy("id", "rank").collect()
     assert [(r["id"], r["rank"], r["business_id"]) for r in got] == [(1, 1, "a"), (1, 2, "b"), (2, 1, "a"), (2, 2, "b")]
     assert len(proximity.nearest_k(L, V, 5).collect()) == 6
+
+
+def test_discovered_levels_are_sorted_and_bounded(spark):
+    df = spark.createDataFrame([("b",), ("a/c",), (None,), ("b",)], "room_type string")
+    out = cleaning.one_hot_discovered(df, "room_type").collect()
+    assert [c for c in out[0].asDict() if c.startswith("room_type_")] == ["room_type_a_c", "room_type_b"]
+    for r in out:
+        assert r["room_type_a_c"] + r["room_type_b"] == (0 if r["room_type"] is None else 1)
+    with pytest.raises(ValueError):
+        cleaning.discover_levels(df, "room_type", max_levels=1)
+
+
+def test_save_table_round_trip(spark):
+    from vicinity.sources import text_files
+
+    df = spark.createDataFrame([(1, "x"), (2, None)], "id long, v string")
+    text_files.save_table(df, "vicinity_saved_example")
+    assert sorted(tuple(r) for r in spark.table("vicinity_saved_example").collect()) == [(1, "x"), (2, None)]

@@ -124,3 +124,8 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .json(path)
     )
+
+
+def save_table(df: DataFrame, name: str, mode: str = "overwrite") -> None:
+    """Store ``df`` as a named Parquet table in the session's catalog."""
+    df.write.format("parquet").mode(mode).saveAsTable(name)
