@@ -5,7 +5,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from vicinity.functions import classify as C
 from vicinity.functions import geo
