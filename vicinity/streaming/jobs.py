@@ -96,13 +96,18 @@ def stream_clean_listings(spark: SparkSession, feed: str, root: str | None = Non
     clean, quarantine = clean_tables(spark, root)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        judged = session.cut_lineage(_judged(batch))
-        ok = F.col("reason").isNull()
-        encoded = cleaning.encode_listing(judged, extra=("scrape_id", "reason"))
-        clean.apply_batch(encoded.withColumn(LIVE, ok).drop("reason"), batch_id)
-        quarantine.apply_batch(
-            judged.select("id", "scrape_id", "market", "reason").withColumn(LIVE, ~ok), batch_id
-        )
+        # The judged batch feeds two tables; keep it for both writes.  A lost
+        # copy is recomputed from the replayable source files.
+        judged = _judged(batch).persist()
+        try:
+            ok = F.col("reason").isNull()
+            encoded = cleaning.encode_listing(judged, extra=("scrape_id", "reason"))
+            clean.apply_batch(encoded.withColumn(LIVE, ok).drop("reason"), batch_id)
+            quarantine.apply_batch(
+                judged.select("id", "scrape_id", "market", "reason").withColumn(LIVE, ~ok), batch_id
+            )
+        finally:
+            judged.unpersist()
 
     run(listing_stream(spark, feed), each, f"{root}/_checkpoints/listings_clean")
     return clean.read().select(*CLEAN_COLUMNS)
@@ -126,7 +131,7 @@ def stream_nearby_features(
     table = UpsertTable(spark, f"{root}/nearby_features", ["id"], "scrape_id")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        judged = session.cut_lineage(_judged(batch))
+        judged = _judged(batch).persist()
         ok = judged.where(F.col("reason").isNull())
         measures = proximity.with_neighbour_measures(ok, venues, radius_km)
         live = ok.select("id", "scrape_id").join(measures, "id").withColumn(LIVE, F.lit(True))
@@ -138,7 +143,10 @@ def stream_nearby_features(
             F.lit(None).cast("long").alias("restaurant_count_1km"),
             F.lit(False).alias(LIVE),
         )
-        table.apply_batch(live.unionByName(gone), batch_id)
+        try:
+            table.apply_batch(live.unionByName(gone), batch_id)
+        finally:
+            judged.unpersist()
 
     run(listing_stream(spark, feed), each, f"{root}/_checkpoints/nearby_features")
     return table.read().select("id", "avg_rating_nearby", "weighted_avg_rating_nearby", "restaurant_count_1km")

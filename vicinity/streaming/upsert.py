@@ -48,7 +48,7 @@ class UpsertTable:
         if name in self.publisher.completed_stages(LOG_RUN, table=name):
             return
         merged = latest_rows(rows, key=self.key, order=self.order)
-        self.publisher.write_stage(LOG_RUN, name, merged, publish.PARQUET)
+        self.publisher.write_stage(LOG_RUN, name, merged, publish.PARQUET, count_rows=False)
 
     def _base(self) -> tuple[DataFrame | None, set[str]]:
         current = self.publisher.current()
