@@ -232,3 +232,20 @@ def test_save_table_round_trip(spark):
     df = spark.createDataFrame([(1, "x"), (2, None)], "id long, v string")
     text_files.save_table(df, "vicinity_saved_example")
     assert sorted(tuple(r) for r in spark.table("vicinity_saved_example").collect()) == [(1, "x"), (2, None)]
+
+
+def test_nearest_k_matches_brute_force_for_far_listings(spark):
+    rnd = random.Random(5)
+    venues = [(f"v{j:03d}", 30.0 + rnd.uniform(-0.2, 0.2), -90.0 + rnd.uniform(-0.2, 0.2)) for j in range(60)]
+    venues += [(f"w{j:03d}", -33.0 + rnd.uniform(-0.1, 0.1), 151.0 + rnd.uniform(-0.1, 0.1)) for j in range(5)]
+    listings = [(i, rnd.uniform(-89.0, 89.0), rnd.uniform(-180.0, 180.0)) for i in range(25)]
+    listings += [(100 + i, 30.0 + rnd.uniform(-0.3, 0.3), -90.0 + rnd.uniform(-0.3, 0.3)) for i in range(10)]
+    L = spark.createDataFrame(listings, "id long, latitude double, longitude double")
+    V = spark.createDataFrame(venues, "business_id string, latitude double, longitude double")
+    k = 4
+    got = {}
+    for r in proximity.nearest_k(L, V, k).collect():
+        got.setdefault(r["id"], []).append((r["rank"], r["business_id"]))
+    for i, la, lo in listings:
+        ranked = sorted(venues, key=lambda v: (_haversine(la, lo, v[1], v[2]), v[0]))[:k]
+        assert [b for _, b in sorted(got[i])] == [v[0] for v in ranked], i

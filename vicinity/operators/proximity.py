@@ -188,6 +188,70 @@ def growing_schedule(start_km: float, stop_km: float, factor: float = 4.0) -> li
     return radii
 
 
+def _box_bounds(box: str) -> tuple[F.Column, F.Column]:
+    """Chord lower and upper bounds from a listing's 3-D point to a venue-cell box."""
+    lo_terms, hi_terms = [], []
+    for axis in ("x", "y", "z"):
+        q, lo, hi = F.col(f"_q{axis}"), F.col(f"{box}.{axis}0"), F.col(f"{box}.{axis}1")
+        gap = F.greatest(lo - q, q - hi, F.lit(0.0))
+        far = F.greatest(F.abs(q - lo), F.abs(q - hi))
+        lo_terms.append(gap * gap)
+        hi_terms.append(far * far)
+    return F.sqrt(lo_terms[0] + lo_terms[1] + lo_terms[2]), F.sqrt(hi_terms[0] + hi_terms[1] + hi_terms[2])
+
+
+def _cell_bounded_round(pending: DataFrame, venues: DataFrame, k: int, r: float, key: str, last: bool):
+    """One exact k-nearest round that pairs listings with venue-cell summaries.
+
+    Venues are binned into fine cells (side r/64) with a count and a 3-D
+    bounding box.  Each pending listing meets the cells whose centres lie in
+    its 27-cell neighbourhood (side r plus a cell diagonal), gets chord lower
+    and upper bounds per cell, and U* = the smallest upper bound at which the
+    running venue count reaches k.  A listing is settled when U* is within
+    the round's chord; then only cells with a lower bound ≤ U* can hold its k
+    nearest, and only their venues are paired with it.  Returns (settled
+    listings with their candidate venues, listing keys settled).
+    """
+    side = max(r / 64.0, 1e-3)
+    coarse = geo.grid_side(r + side * math.sqrt(3.0))
+    xyz = geo.sphere_xyz("v_latitude", "v_longitude")
+    v = venues.withColumns({"_vx": xyz[0], "_vy": xyz[1], "_vz": xyz[2]}).withColumns(
+        {f"_f{i}": F.floor(F.col(c) / F.lit(side)).cast("long") for i, c in enumerate(("_vx", "_vy", "_vz"))}
+    )
+    cells = v.groupBy("_f0", "_f1", "_f2").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.struct(
+            F.min("_vx").alias("x0"), F.max("_vx").alias("x1"),
+            F.min("_vy").alias("y0"), F.max("_vy").alias("y1"),
+            F.min("_vz").alias("z0"), F.max("_vz").alias("z1"),
+        ).alias("_box"),
+    )
+    centre = [(F.col(f"_box.{a}0") + F.col(f"_box.{a}1")) / 2 for a in ("x", "y", "z")]
+    cells = cells.withColumns({f"_c{i}": F.floor(c / F.lit(coarse)).cast("long") for i, c in enumerate(centre)})
+    qx, qy, qz = geo.sphere_xyz("latitude", "longitude")
+    q = pending.select(key, "latitude", "longitude").withColumns({"_qx": qx, "_qy": qy, "_qz": qz})
+    q = q.withColumns({f"_c{i}": F.floor(F.col(c) / F.lit(coarse)).cast("long") for i, c in enumerate(("_qx", "_qy", "_qz"))})
+    for c in ("_c0", "_c1", "_c2"):
+        others = [x for x in q.columns if x != c]
+        q = q.select(*others, F.explode(F.sequence(F.col(c) - 1, F.col(c) + 1)).alias(c))
+    near = q.join(cells, ["_c0", "_c1", "_c2"])
+    lb, ub = _box_bounds("_box")
+    near = near.withColumns({"_lb": lb, "_ub": ub})
+    w = Window.partitionBy(key).orderBy("_ub").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = near.withColumn("_cum", F.sum("_n").over(w))
+    ustar = ranked.groupBy(key).agg(F.min(F.when(F.col("_cum") >= k, F.col("_ub"))).alias("_u"))
+    limit = geo.chord_for_arc_km(r)
+    settled = ustar.where(F.col("_u").isNotNull() & (F.col("_u") <= F.lit(limit))) if not last else ustar
+    chosen = ranked.join(settled, key).where(F.col("_u").isNull() | (F.col("_lb") <= F.col("_u") + F.lit(1e-9)))
+    pairs = chosen.select(key, "latitude", "longitude", "_f0", "_f1", "_f2").join(
+        v.select("business_id", "v_latitude", "v_longitude", "_f0", "_f1", "_f2"), ["_f0", "_f1", "_f2"]
+    )
+    pairs = pairs.withColumn(
+        "distance_km", distance(HAVERSINE, "latitude", "longitude", "v_latitude", "v_longitude")
+    )
+    return pairs, settled.select(key)
+
+
 def nearest_k(
     listings: DataFrame,
     venues: DataFrame,
@@ -196,16 +260,21 @@ def nearest_k(
     key: str = "id",
     checkpoint=session.cut_lineage,
     factor: float = 4.0,
+    cell_bounded_from_km: float = 64.0,
 ) -> DataFrame:
     """The ``k`` nearest venues of each listing by great-circle distance.
 
     Exact search by growing the radius: a listing is settled at the first
     radius that holds at least ``k`` venues (then its k nearest all lie
-    within it).  Each round joins only unsettled listings.  The last radius
-    covers the whole sphere, so every listing is settled; a listing whose
-    venues number fewer than ``k`` gets all of them.  The unsettled set is
-    materialised each round (``checkpoint``), which keeps the plan of round
-    i from nesting every earlier round.
+    within it).  Each round joins only unsettled listings.  From
+    ``cell_bounded_from_km`` on, rounds pair listings with venue-cell
+    summaries first and expand only cells that can hold a listing's k
+    nearest, so a listing far from every venue meets the near edge of a
+    city rather than all of it.  The last radius covers the whole sphere, so
+    every listing is settled; a listing whose venues number fewer than ``k``
+    gets all of them.  The unsettled set is materialised each round
+    (``checkpoint``), which keeps the plan of round i from nesting every
+    earlier round.
     """
     L = listings.select(key, "latitude", "longitude").where(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
@@ -218,15 +287,17 @@ def nearest_k(
     pending = L
     radii = growing_schedule(start_km, MAX_ARC_KM, factor)
     for i, r in enumerate(radii):
-        pairs = radius_join(pending, V, r, HAVERSINE)
         last = i == len(radii) - 1
-        counts = pairs.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-        if last:
-            done_keys = pending.select(key)
+        if r >= cell_bounded_from_km:
+            pairs, done_keys = _cell_bounded_round(pending, V, k, r, key, last)
+            done_keys = checkpoint(done_keys)
+            top = top_k_per_key(pairs.join(done_keys, key, "left_semi"), key, order, k)
         else:
-            done_keys = counts.where(F.col("_n") >= k).select(key)
-        done_keys = checkpoint(done_keys)
-        top = top_k_per_key(pairs.join(done_keys, key, "left_semi"), key, order, k)
+            pairs = radius_join(pending, V, r, HAVERSINE)
+            counts = pairs.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+            done_keys = pending.select(key) if last else counts.where(F.col("_n") >= k).select(key)
+            done_keys = checkpoint(done_keys)
+            top = top_k_per_key(pairs.join(done_keys, key, "left_semi"), key, order, k)
         settled_parts.append(top.select(key, "rank", "business_id", "distance_km"))
         if last:
             break
