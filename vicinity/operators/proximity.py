@@ -267,7 +267,8 @@ def nearest_k(
     Exact search by growing the radius: a listing is settled at the first
     radius that holds at least ``k`` venues (then its k nearest all lie
     within it).  Each round joins only unsettled listings.  From
-    ``cell_bounded_from_km`` on, rounds pair listings with venue-cell
+    ``cell_bounded_from_km`` on, the radius grows by ``factor`` squared and
+    rounds pair listings with venue-cell
     summaries first and expand only cells that can hold a listing's k
     nearest, so a listing far from every venue meets the near edge of a
     city rather than all of it.  The last radius covers the whole sphere, so
@@ -285,7 +286,8 @@ def nearest_k(
     order = [F.col("distance_km").asc(), F.col("business_id").asc()]
     settled_parts = []
     pending = L
-    radii = growing_schedule(start_km, MAX_ARC_KM, factor)
+    radii = [x for x in growing_schedule(start_km, MAX_ARC_KM, factor) if x < cell_bounded_from_km]
+    radii += growing_schedule(max(cell_bounded_from_km, start_km), MAX_ARC_KM, factor * factor)
     for i, r in enumerate(radii):
         last = i == len(radii) - 1
         if r >= cell_bounded_from_km:
