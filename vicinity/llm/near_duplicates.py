@@ -300,6 +300,22 @@ def group_documents(documents: DataFrame) -> DataFrame:
     )
 
 
+def drop_duplicates(documents: DataFrame) -> DataFrame:
+    """One document of each group of near-duplicates, with all its columns.
+
+    It is the one with the smallest doc_id.  Of rows that repeat an id, those
+    with different texts stay apart and one of each text stays.
+    """
+    groups = cut_lineage(group_documents(documents).select("doc_id", "kept"))
+    ids = groups.groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.max("kept").alias("_kept")
+    )
+    chosen = ids.where("_kept").select(F.col("doc_id").alias("_id"), "_rows")
+    kept = documents.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
+    repeated = kept.where("_rows > 1").drop("_rows").dropDuplicates(["doc_id", "text"])
+    return kept.where("_rows = 1").drop("_rows").unionByName(repeated)
+
+
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate groups of all ``documents``."""
     return group_documents(spark.read.parquet(f"{tables}/documents.parquet"))
