@@ -10,6 +10,7 @@ costs more than the stage at hand.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vicinity.llm import languages, near_duplicates, packing, secrets, toxicity
 from vicinity.session import scratch_path
@@ -34,9 +35,10 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Put a mark in place of every secret; all documents stay."""
+    """Put a mark in place of every secret and count characters anew; all documents stay."""
     ratios = secrets.train_ratios(secrets.labelled_samples(docs))
-    return secrets.redact(secrets.find_secrets(docs, ratios)).select(*docs.columns)
+    clean = secrets.redact(secrets.find_secrets(docs, ratios))
+    return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
