@@ -54,7 +54,7 @@ class WordTokenizer:
     lower case and letters depend on the Unicode version, through all of it.
     """
 
-    KNOWN_CHUNKS = 1_000_000
+    KNOWN_CHUNKS = 200_000
     #: White space for Python but not for the tokenizer.
     _SEPARATORS = re.compile("[\x1c-\x1f]")
     _LATIN = re.compile("[\x21-\u024f]*")
