@@ -21,7 +21,6 @@ from random import Random
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -49,23 +48,26 @@ class WordTokenizer:
     """Ids of whole texts for a vocabulary of lower-case words.
 
     The tokenizer drops white space and never joins what it separates, so each
-    distinct chunk between white space is encoded once and remembered.  Words
-    in Latin letters go straight to the tokenizer's model; other chunks, whose
-    lower case and letters depend on the Unicode version, through all of it.
+    distinct word is encoded once and remembered.  Words in Latin letters go
+    straight to the tokenizer's model; chunks with other characters, whose lower
+    case and letters depend on the Unicode version, through all of it.
     """
 
-    KNOWN_CHUNKS = 200_000
+    KNOWN_WORDS = 300_000
     #: White space for Python but not for the tokenizer.
     _SEPARATORS = re.compile("[\x1c-\x1f]")
-    _LATIN = re.compile("[\x21-\u024f]*")
-    _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+    _LATIN = re.compile("[\x00-\x1b\x20-\u017f]*")
+    _LETTERS = "a-zªµºß-öø-\u017f"
+    _NUMBERS = "0-9²³¹¼-¾"
+    _WORDS = re.compile(
+        f"[{_LETTERS}]+|[{_NUMBERS}]|'(?:s|t|re|ve|m|ll|d)|[^\\s{_LETTERS}{_NUMBERS}]+"
+    )
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True  # their strings are ordinary text
         self._model = self._tokenizer.model
         self._character = byte_characters()
-        self._words: dict[str, bytes] = {}
         self._known: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
@@ -73,30 +75,27 @@ class WordTokenizer:
         return np.array(ids, "<u4").tobytes()
 
     def _word(self, word: str) -> bytes:
-        ids = self._words.get(word)
-        if ids is None:
-            mapped = "".join(map(self._character.__getitem__, word.encode()))
-            ids = np.array([t.id for t in self._model.tokenize(mapped)], "<u4").tobytes()
-            self._words[word] = ids
-        return ids
-
-    def _chunk(self, chunk: str) -> bytes:
-        if not self._LATIN.fullmatch(chunk):
-            return self._whole(chunk)
-        plain = unicodedata.normalize("NFC", chunk).lower()
-        return b"".join(map(self._word, self._WORDS.findall(plain)))
+        mapped = "".join(map(self._character.__getitem__, word.encode()))
+        return np.array([t.id for t in self._model.tokenize(mapped)], "<u4").tobytes()
+
+    def _latin(self, text: str) -> bytes:
+        words = self._WORDS.findall(unicodedata.normalize("NFC", text).lower())
+        if len(self._known) > self.KNOWN_WORDS:
+            self._known.clear()
+        for word in set(words).difference(self._known):
+            self._known[word] = self._word(word)
+        return b"".join(map(self._known.__getitem__, words))
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
+        if self._LATIN.fullmatch(text):
+            return self._latin(text)
         if self._SEPARATORS.search(text):
             return self._whole(text)
-        chunks = text.split()
-        if len(self._known) > self.KNOWN_CHUNKS:
-            self._known.clear()
-            self._words.clear()
-        for chunk in set(chunks).difference(self._known):
-            self._known[chunk] = self._chunk(chunk)
-        return b"".join(map(self._known.__getitem__, chunks))
+        return b"".join(
+            self._latin(chunk) if self._LATIN.fullmatch(chunk) else self._whole(chunk)
+            for chunk in text.split()
+        )
 
 
 _TOKENIZERS: dict[int, WordTokenizer] = {}
