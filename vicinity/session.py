@@ -120,6 +120,11 @@ def ensure_parent(path: str) -> None:
 
 _SHIPPED: set[int] = set()
 
+#: Rows that a Python worker gets at a time: Spark's default, and what it is
+#: lowered to, as a batch of long texts has to fit into the worker's memory.
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+DEFAULT_BATCH, TEXT_BATCH = "10000", "1000"
+
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per context.
@@ -128,7 +133,10 @@ def ship_package(spark: SparkSession) -> None:
     there.  In local mode a zip of it is written to the shared folder and added
     with ``addPyFile``, as ``--py-files`` would.  On a cluster the package is
     expected to be installed on the workers or passed with ``--py-files``.
+    Rows go to the workers in smaller batches unless the session says otherwise.
     """
+    if spark.conf.get(BATCH_ROWS) == DEFAULT_BATCH:
+        spark.conf.set(BATCH_ROWS, TEXT_BATCH)
     sc = spark.sparkContext
     key = id(sc._jsc)
     if key in _SHIPPED:
