@@ -17,6 +17,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vicinity.llm.samples import drawn
+
 #: Pattern, the group that holds the secret itself and its least length.
 KNOWN_FORMS = {
     "assign": (
@@ -55,8 +57,7 @@ def labelled_samples(documents: DataFrame, sampled: int = SAMPLED_DOCUMENTS) ->
     and identifiers of the same texts.  They come from about ``sampled``
     documents, or all if there are fewer.
     """
-    share = min(1.0, sampled / max(1, documents.count()))
-    some = documents.select("text").sample(share, seed=1) if share < 1 else documents
+    some = documents.where(drawn("text", sampled, documents.count()))
     hinted = some.select(F.when(F.col("text").rlike(_HINT), F.col("text")).alias("text"))
     rest, secret = F.col("text"), []
     for pattern, group, least in KNOWN_FORMS.values():

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vicinity.llm.languages import held_out
+from vicinity.llm.samples import drawn, held_out
 from vicinity.session import cut_lineage, ship_package
 
 #: Labelled documents that the voters and the classifier learn from, about.
@@ -87,13 +87,14 @@ class LabelModel:
 
     def fit(self, votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """The probability that each text is toxic, from its votes and its given label."""
-        votes = votes.astype(np.float64)
+        votes = votes.astype(np.float32)
         chance = np.where(labels, 0.95, 0.05)
         silent = ~votes.any(axis=1)
         for _ in range(self.ROUNDS):
             toxic, clean = chance.sum() + 1, (1 - chance).sum() + 1
             fires = (chance @ votes + 0.5) / toxic, ((1 - chance) @ votes + 0.5) / clean
-            away = votes - np.outer(chance, fires[0]) - np.outer(1 - chance, fires[1])
+            expected = np.column_stack([chance, 1 - chance]).astype(np.float32)
+            away = votes - expected @ np.array(fires, np.float32)
             spread = np.sqrt((away * away).sum(axis=0) + 1e-9)
             repeated = away.T @ away / np.outer(spread, spread)
             # A vote counts less the more other voters repeat it.
@@ -111,14 +112,16 @@ class LabelModel:
 
 def fit_linear(values: np.ndarray, chance: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     """Weights, the last one constant, of a logistic regression on probabilities."""
-    values = np.column_stack([values, np.ones(len(values))]).astype(np.float64)
-    penalty = np.full(values.shape[1], ridge)
+    penalty = np.full(values.shape[1] + 1, ridge)
     penalty[-1] = 1e-6
-    weights = np.zeros(values.shape[1])
+    weights = np.zeros(len(penalty))
     for _ in range(12):
-        now = 1 / (1 + np.exp(-np.clip(values @ weights, -30, 30)))
-        slope = values.T @ (now - chance) + penalty * weights
-        curve = (values * (now * (1 - now) + 1e-6)[:, None]).T @ values + np.diag(penalty)
+        slope, curve = penalty * weights, np.diag(penalty)
+        for at in range(0, len(values), 1024):  # copies of a few rows, not of all
+            part = np.column_stack([values[at : at + 1024], np.ones(len(values[at : at + 1024]))])
+            now = 1 / (1 + np.exp(-np.clip(part @ weights, -30, 30)))
+            slope += part.T @ (now - chance[at : at + 1024])
+            curve += (part * (now * (1 - now) + 1e-6)[:, None]).T @ part
         weights -= np.linalg.solve(curve, slope)
     return weights
 
@@ -136,7 +139,7 @@ class ToxicityModel:
 
     @classmethod
     def features(cls, rates: np.ndarray) -> np.ndarray:
-        return np.column_stack([rates > 0, rates * cls.SCALE])
+        return np.column_stack([rates > 0, rates * np.float32(cls.SCALE)])
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         """Chances from 0 to 1; a text without any stem gets the constant one."""
@@ -194,9 +197,10 @@ def _choose_stems(sample: DataFrame, candidates: list[str]) -> list[tuple[str, f
         run, "stem int, level int, toxic long, clean long"
     )
     # At most a row for each candidate and rate.
-    table = counted.groupBy("stem", "level").agg(
+    summed = counted.groupBy("stem", "level").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
-    ).toPandas()
+    )
+    table = summed.toArrow().to_pandas()
     every = sample.agg(F.expr("count_if(toxic)"), F.expr("count_if(NOT toxic)")).first()
     lift = np.log((table["toxic"] / every[0]) / ((table["clean"] + 0.5) / every[1]))
     # The exponent of how unlikely so many toxic texts are by chance.
@@ -220,9 +224,8 @@ def train_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     ship_package(documents.sparkSession)
     given = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
     given = given.agg((F.max("toxic") > 0).alias("toxic"))
-    share = min(1.0, LABELLED_DOCUMENTS / max(1, given.count()))
-    drawn = given.sample(share, seed=1) if share < 1 else given
-    sample = cut_lineage(documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
+    chosen = given.where(drawn("doc_id", LABELLED_DOCUMENTS, given.count()))
+    sample = cut_lineage(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
     toxic, every = sample.agg(F.expr("count_if(toxic)"), F.count(F.lit(1))).first()
     if toxic in (0, every):
         chance = min(max(toxic / max(1, every), 1e-9), 1 - 1e-9)
@@ -249,7 +252,8 @@ def train_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     seen = (
         sample.select("text", "toxic")
         .mapInPandas(look, "toxic boolean, rates binary, patterns binary")
-        .toPandas()
+        .toArrow()
+        .to_pandas()
     )
     rates = np.frombuffer(b"".join(seen["rates"]), np.float32).reshape(len(seen), len(stems))
     fired = np.frombuffer(b"".join(seen["patterns"]), bool).reshape(len(seen), len(patterns))
