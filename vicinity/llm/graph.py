@@ -21,8 +21,9 @@ def components(links: DataFrame) -> DataFrame:
     vanish in one or two.  A node of very many links only meets aggregates with
     partial sums and joins that Spark can split.
     """
-    ends = links.where("a IS NOT NULL AND b IS NOT NULL AND a <> b")
-    both = ends.select("a", "b").unionByName(ends.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    # Read once: links that depend on the order of rows would differ between the directions.
+    ends = cut_lineage(links.where("a IS NOT NULL AND b IS NOT NULL AND a <> b").select("a", "b"))
+    both = ends.unionByName(ends.select(F.col("b").alias("a"), F.col("a").alias("b")))
     edges = cut_lineage(both.distinct())
     merged = None
     while not edges.isEmpty():
