@@ -13,6 +13,7 @@ Everything is a column expression, so texts never leave the JVM.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,8 @@ _HINT = (
 #: Characters of a run lie between these; a model has a number for every pair.
 _FIRST, _LAST = ord("+"), ord("z")
 _WIDTH = _LAST - _FIRST + 1
+#: Pairs with a character at which its own counts outweigh those of all.
+_LEAN = 20
 
 #: Documents among which labelled samples are sought, about.
 SAMPLED_DOCUMENTS = 200_000
@@ -50,6 +53,10 @@ LEAST_RATIO = 10.0
 SPANS = "array<struct<start: int, kind: int, end: int>>"
 
 
+def _at_least(length: int) -> Callable[[Column], Column]:
+    return lambda value: F.length(value) >= length
+
+
 def labelled_samples(documents: DataFrame, sampled: int = SAMPLED_DOCUMENTS) -> DataFrame:
     """Strings from the texts, as ``value``, and whether they are ``secret``.
 
@@ -62,7 +69,7 @@ def labelled_samples(documents: DataFrame, sampled: int = SAMPLED_DOCUMENTS) ->
     rest, secret = F.col("text"), []
     for pattern, group, least in KNOWN_FORMS.values():
         values = F.regexp_extract_all("text", F.lit(pattern), F.lit(group))
-        secret.append(F.filter(values, lambda x, least=least: F.length(x) >= least))
+        secret.append(F.filter(values, _at_least(least)))
         if least < 20:
             rest = F.regexp_replace(rest, pattern, " ")
     words = F.regexp_extract_all(rest, F.lit(r"[A-Za-z0-9+/_=-]{6,}"), F.lit(0))
@@ -102,13 +109,17 @@ def train_ratios(samples: DataFrame) -> list[float]:
         counts[row["secret"]][a * _WIDTH + b] = float(row["count"])
     if not all(map(any, counts.values())):
         return [0.0] * _WIDTH**2
-    ratios = []
-    for a in range(_WIDTH):
-        random, ordinary = (counts[label][a * _WIDTH : (a + 1) * _WIDTH] for label in (True, False))
-        # One more of each pair than seen, so that no ratio is infinite.
-        shift = math.log((sum(ordinary) + _WIDTH) / (sum(random) + _WIDTH))
-        ratios += [math.log((r + 1) / (o + 1)) + shift for r, o in zip(random, ordinary, strict=True)]
-    return ratios
+    chances = {}
+    for label, pairs in counts.items():
+        after = [sum(pairs[b::_WIDTH]) + 1 for b in range(_WIDTH)]
+        single = [n / sum(after) for n in after]
+        chances[label] = []
+        for a in range(_WIDTH):
+            row = pairs[a * _WIDTH : (a + 1) * _WIDTH]
+            # Rare pairs lean on how often the second character follows any other.
+            whole = sum(row) + _LEAN
+            chances[label] += [(n + _LEAN * p) / whole for n, p in zip(row, single, strict=True)]
+    return [math.log(r / o) for r, o in zip(chances[True], chances[False], strict=True)]
 
 
 def _spans(kind: int, condition: str) -> str:
