@@ -1,10 +1,27 @@
-"""Comparing a Spark result with expected rows, as unordered row sets."""
+"""Test tables, and comparing a Spark result with expected rows as unordered row sets."""
 
 import datetime
 import math
+import os
 
+import duckdb
 import pandas as pd
 
+TABLES = ("listings_raw", "venues_raw", "neighbourhoods", "category_rules")
+
+
+def data_dir(scale: str) -> str:
+    """Folder of one scale of the test tables, under $TEST_DATA_DIR."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
+def duck_for(folder: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
 
 def _norm(v, digits):
     if v is None:

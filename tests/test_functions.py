@@ -91,14 +91,6 @@ def test_classification_precedence(spark, categories, expected):
     assert (row["cuisine_country"], row["food_type"], row["final_category"]) == expected
 
 
-def test_rule_list_size_is_checked(spark):
-    rules = spark.createDataFrame(
-        [(i, 1, i, f"k{i}", "L") for i in range(20)], "rule_id int, tier int, rank int, keyword string, label string"
-    )
-    with pytest.raises(ValueError):
-        C.load_rules(rules, max_rules=10)
-
-
 def test_tags_split_on_exact_separator(spark):
     assert one(spark, C.split_tags("v"), "A, B,C , D") == ["A", "B,C ", "D"]
     assert one(spark, C.join_tags(C.split_tags("v")), None) == ""
@@ -216,16 +208,6 @@ def test_nearest_k_counts_every_listing(spark):
     assert len(proximity.nearest_k(L, V, 5).collect()) == 6
 
 
-def test_discovered_levels_are_sorted_and_bounded(spark):
-    df = spark.createDataFrame([("b",), ("a/c",), (None,), ("b",)], "room_type string")
-    out = cleaning.one_hot_discovered(df, "room_type").collect()
-    assert [c for c in out[0].asDict() if c.startswith("room_type_")] == ["room_type_a_c", "room_type_b"]
-    for r in out:
-        assert r["room_type_a_c"] + r["room_type_b"] == (0 if r["room_type"] is None else 1)
-    with pytest.raises(ValueError):
-        cleaning.discover_levels(df, "room_type", max_levels=1)
-
-
 def test_save_table_round_trip(spark):
     from vicinity.sources import text_files
 

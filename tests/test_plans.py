@@ -7,7 +7,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import data_dir
+from frames import data_dir
 from vicinity.operators import proximity
 from vicinity.plans import nearby, preparation
 

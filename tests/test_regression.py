@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from frames import data_dir
 from vicinity.functions import stats
 from vicinity.operators import regression as R
 from vicinity.plans import models
@@ -40,6 +40,54 @@ def test_t_p_value_matches_commons_math(spark, t, df):
     assert stats.t_two_sided_p(t, df) == pytest.approx(jvm_t_p(spark, t, df), rel=1e-10, abs=1e-15)
 
 
+def test_t_quantile_nears_the_normal_one():
+    """For many degrees of freedom t exceeds z by about (z^3 + z) / (4 df)."""
+    z = 1.959963984540054
+    for df in (1e6, 1e8, 1e10):
+        assert stats.t_quantile(0.975, df) == pytest.approx(z + (z**3 + z) / (4 * df), rel=1e-11)
+
+
+def test_symmetric_sample_passes_the_skewness_test():
+    assert stats.skew_test_z(0.0, 100) == 0
+    assert stats.skew_test_z(0.5, 100) == pytest.approx(-stats.skew_test_z(-0.5, 100))
+
+
+def test_perfect_fit_is_significant(spark):
+    df = spark.createDataFrame([(float(x), 2.0 * x) for x in range(4)], "x double, y double")
+    assert R.single_fit(R.ols(df, "y", ["x"]))["p_value"][1] == pytest.approx(0, abs=1e-12)
+
+
+def test_collinear_control_model_leaves_other_models_whole(spark):
+    """Bedrooms always equal guests here, so no controlled model can be solved."""
+    rng = np.random.default_rng(3)
+    rows = [
+        (float(p), float(g), float(g), float(1 + g % 3), float(r), float(c))
+        for g, p, r, c in zip(
+            rng.integers(1, 9, 50), rng.normal(100, 9, 50), rng.normal(4, 1, 50), rng.integers(0, 40, 50)
+        )
+    ]
+    columns = ["price", *models.CONTROLS, models.RATING, models.COUNT]
+    fits = models.OverallModels(spark.createDataFrame(rows, columns)).fits
+    solved = {name for name, fit in fits.items() if fit["estimate"][0] is not None}
+    assert solved == {"m1", "m2"}
+
+
+def test_planted_price_effect_is_found(spark):
+    """Price rises by 5 a restaurant in one neighbourhood and not in the other."""
+    rng = np.random.default_rng(4)
+    rows = [
+        (name, 100 + slope * n + float(rng.normal()), n)
+        for name, slope in (("rising", 5.0), ("flat", 0.0), ("falling", -5.0))
+        for n in range(40)
+    ]
+    frame = spark.createDataFrame(
+        rows, f"neighbourhood_cleansed string, adj_r double, {models.COUNT} int"
+    )
+    found = models.significant_effects(frame, "adj_r", alpha=1e-6).collect()
+    assert [r["neighbourhood"] for r in found] == ["rising"]
+    assert found[0]["coefficient"] == pytest.approx(5, abs=0.1)
+
+
 @pytest.mark.parametrize("df", [1, 2, 5, 30, 321])
 def test_t_quantile_inverts_the_tail(df):
     q = stats.t_quantile(0.975, df)

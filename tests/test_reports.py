@@ -1,6 +1,6 @@
 """Dashboard sessions and bootstrap bands: consistency with their simpler jobs."""
 
-from conftest import data_dir
+from frames import data_dir
 from vicinity.plans import models, nearby
 
 

@@ -19,11 +19,6 @@ from pyspark.sql import functions as F
 
 DEFAULT_LABEL = "Other"
 
-#: The rule table is a small, fixed list.  Collecting it to build a literal is
-#: only allowed below this many rows.
-MAX_RULES = 10_000
-
-
 @dataclass(frozen=True)
 class Rule:
     rule_id: int
@@ -33,11 +28,9 @@ class Rule:
     label: str
 
 
-def load_rules(rules: DataFrame, max_rules: int = MAX_RULES) -> list[Rule]:
-    """Fetch the rule table, checking that its size is bounded."""
-    rows = rules.select("rule_id", "tier", "rank", "keyword", "label").limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        raise ValueError(f"rule table has more than {max_rules} rows; it must be a small fixed list")
+def load_rules(rules: DataFrame) -> list[Rule]:
+    """The whole rule table, in order; it is a short list kept by hand."""
+    rows = rules.select("rule_id", "tier", "rank", "keyword", "label").collect()
     return sorted(
         (Rule(r.rule_id, r.tier, r.rank, r.keyword, r.label) for r in rows),
         key=lambda r: (r.tier, r.rank, r.rule_id),

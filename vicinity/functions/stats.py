@@ -1,72 +1,78 @@
 """Distribution tails for least-squares inference, in plain Python/NumPy.
 
 These run inside Spark tasks on one small row of aggregated moments per model
-or group; no per-row work happens here.  The regularized incomplete beta
-function is evaluated with the classic continued-fraction expansion (modified
-Lentz method), which gives Student-t and F tail probabilities:
+or group; no per-row work happens here.  Student's t and F are both ratios of
+beta-distributed shares:
 
-* two-sided t:  p = I(ν/(ν + t²); ν/2, ½)
-* F upper tail: p = I(ν₂/(ν₂ + k·F); ν₂/2, k/2)
+* two-sided t:  p = P(X <= nu / (nu + t^2)) with X ~ Beta(nu / 2, 1/2)
+* F upper tail: p = P(X <= nu2 / (nu2 + k F)) with X ~ Beta(nu2 / 2, k / 2)
+
+The shares are integrals of the density, relative to the integral over the whole
+range, so no normalising constant is needed.
 """
 
 from __future__ import annotations
 
 import math
+from functools import lru_cache
+from statistics import NormalDist
 
-_EPS = 1e-16
-_TINY = 1e-300
-_MAX_ITER = 1000
-
-
-def _beta_continued_fraction(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = 1.0
-    d = 1.0 - qab * x / qap
-    if abs(d) < _TINY:
-        d = _TINY
-    d = 1.0 / d
-    h = d
-    for m in range(1, _MAX_ITER + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        if abs(d) < _TINY:
-            d = _TINY
-        c = 1.0 + aa / c
-        if abs(c) < _TINY:
-            c = _TINY
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        if abs(d) < _TINY:
-            d = _TINY
-        c = 1.0 + aa / c
-        if abs(c) < _TINY:
-            c = _TINY
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
+import numpy as np
 
+#: Relative change between two step widths at which an integral is accepted.
+_TOLERANCE = 1e-13
 
-def regularized_beta(x: float, a: float, b: float) -> float:
-    """The regularized incomplete beta function I_x(a, b)."""
-    if math.isnan(x) or a <= 0 or b <= 0:
-        return math.nan
-    if x <= 0.0:
+
+def _integral(low: float, high: float, p: float, q: float) -> float:
+    """Integral of the Beta(p, q) density from ``low`` to ``high``, as a multiple of
+    its value at the mean.
+
+    The points crowd towards both ends, where the density may be steep or
+    infinite; their number doubles until the result stays the same.
+    """
+    mean, rest = p / (p + q), q / (p + q)
+    width = high - low
+    if width <= 0:
         return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (
-        math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    )
-    front = math.exp(log_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _beta_continued_fraction(a, b, x) / a
-    return 1.0 - front * _beta_continued_fraction(b, a, 1.0 - x) / b
+    before = math.nan
+    for halvings in range(4, 13):
+        step = 0.5**halvings
+        s = np.arange(-6.0, 6.0 + step, step)
+        with np.errstate(over="ignore", under="ignore", divide="ignore", invalid="ignore"):
+            left = 1 / (1 + np.exp(-math.pi * np.sinh(s)))  # share of the way from low
+            right = 1 / (1 + np.exp(math.pi * np.sinh(s)))
+            x = np.where(s < 0, low + width * left, high - width * right)
+            beyond = np.where(s < 0, (1 - low) - width * left, (1 - high) + width * right)
+            away = np.where(s < 0, (low - mean) + width * left, (high - mean) - width * right)
+            # Near the mean the logarithms of the ratios are those of small changes.
+            of_x = np.where(np.abs(away) < mean / 2, np.log1p(away / mean), np.log(x / mean))
+            of_rest = np.where(np.abs(away) < rest / 2, np.log1p(-away / rest), np.log(beyond / rest))
+            height = np.exp((p - 1) * of_x + (q - 1) * of_rest)
+            parts = height * width * left * right * math.pi * np.cosh(s)
+        total = float(parts[np.isfinite(parts)].sum()) * step
+        if abs(total - before) <= _TOLERANCE * total:
+            return total
+        before = total
+    raise ArithmeticError(f"the Beta({p}, {q}) density could not be integrated")
+
+
+def beta_share(x: float, rest: float, p: float, q: float) -> float:
+    """P(X <= x) for X ~ Beta(p, q); ``rest`` is 1 - x, given apart as it may be tiny."""
+    if x <= 0 or rest <= 0:
+        return 0.0 if x <= 0 else 1.0
+    if rest < x:  # count from the nearer end, where small differences are exact
+        above, below = _masses(rest, q, p)
+    else:
+        below, above = _masses(x, p, q)
+    return below / (below + above)
+
+
+def _masses(x: float, p: float, q: float) -> tuple[float, float]:
+    """Integrals below and above ``x``, cut at the mean where the density is high."""
+    mean = p / (p + q)
+    low, high = sorted((x, mean))
+    ends, between = (_integral(0.0, low, p, q), _integral(high, 1.0, p, q)), _integral(low, high, p, q)
+    return (ends[0], ends[1] + between) if x < mean else (ends[0] + between, ends[1])
 
 
 def t_two_sided_p(t: float, df: float) -> float:
@@ -75,7 +81,7 @@ def t_two_sided_p(t: float, df: float) -> float:
         return math.nan
     if math.isinf(t):
         return 0.0
-    return regularized_beta(df / (df + t * t), df / 2.0, 0.5)
+    return beta_share(df / (df + t * t), t * t / (df + t * t), df / 2.0, 0.5)
 
 
 def f_upper_p(f: float, df_num: float, df_den: float) -> float:
@@ -86,59 +92,60 @@ def f_upper_p(f: float, df_num: float, df_den: float) -> float:
         return 1.0
     if math.isinf(f):
         return 0.0
-    return regularized_beta(df_den / (df_den + df_num * f), df_den / 2.0, df_num / 2.0)
+    whole = df_den + df_num * f
+    return beta_share(df_den / whole, df_num * f / whole, df_den / 2.0, df_num / 2.0)
 
 
+@lru_cache(maxsize=4096)
 def t_quantile(prob: float, df: float) -> float:
-    """Quantile of Student's t: the t with P(T ≤ t) = ``prob`` (prob in (0.5, 1))."""
+    """Quantile of Student's t: the t with P(T <= t) = ``prob`` (prob in (0.5, 1))."""
     if not (df > 0) or not (0.5 < prob < 1.0):
         return math.nan
-    target = 2.0 * (1.0 - prob)
-    # I(x; ν/2, ½) rises with x = ν/(ν + t²); bisect on x.
-    lo, hi = 0.0, 1.0
-    for _ in range(200):
-        mid = 0.5 * (lo + hi)
-        if regularized_beta(mid, df / 2.0, 0.5) < target:
-            lo = mid
-        else:
-            hi = mid
-        if hi - lo < 1e-17:
+    wanted = 2.0 * (1.0 - prob)
+    low, high = 0.0, NormalDist().inv_cdf(prob)
+    while t_two_sided_p(high, df) > wanted:
+        low, high = high, 2 * high
+    while high - low > 1e-13 * high:
+        middle = (low + high) / 2
+        if middle in (low, high):
             break
-    x = 0.5 * (lo + hi)
-    return math.sqrt(df * (1.0 - x) / x)
+        low, high = (middle, high) if t_two_sided_p(middle, df) > wanted else (low, middle)
+    return (low + high) / 2
 
 
 def skew_test_z(skew: float, n: float) -> float:
-    """D'Agostino's normal approximation for the sample skewness (n ≥ 8)."""
-    y = skew * math.sqrt(((n + 1) * (n + 3)) / (6.0 * (n - 2)))
-    beta2 = 3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2.0) * (n + 5) * (n + 7) * (n + 9))
-    w2 = -1.0 + math.sqrt(2 * (beta2 - 1))
-    delta = 1.0 / math.sqrt(0.5 * math.log(w2))
-    alpha = math.sqrt(2.0 / (w2 - 1))
-    if y == 0:
-        y = 1.0
-    return delta * math.log(y / alpha + math.sqrt((y / alpha) ** 2 + 1))
+    """D'Agostino's test: the sample skewness of normal data as a standard normal value.
+
+    The skewness is scaled by its standard deviation; a Johnson S_U curve with the
+    same kurtosis then maps it to the normal distribution.
+    """
+    variance = 6.0 * (n - 2) / ((n + 1) * (n + 3))
+    kurtosis = 3.0 * (n**2 + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    squared_width = math.sqrt(2 * kurtosis - 2) - 1
+    scaled = skew / math.sqrt(variance) * math.sqrt((squared_width - 1) / 2)
+    return math.asinh(scaled) / math.sqrt(math.log(squared_width) / 2)
 
 
 def kurtosis_test_z(kurt: float, n: float) -> float:
-    """Anscombe–Glynn normal approximation for the sample kurtosis (not excess)."""
-    e = 3.0 * (n - 1) / (n + 1)
-    varb2 = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1.0) * (n + 3) * (n + 5))
-    x = (kurt - e) / math.sqrt(varb2)
-    sqrtbeta1 = (
-        6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt((6.0 * (n + 3) * (n + 5)) / (n * (n - 2) * (n - 3)))
-    )
-    a = 6.0 + 8.0 / sqrtbeta1 * (2.0 / sqrtbeta1 + math.sqrt(1 + 4.0 / (sqrtbeta1**2)))
-    term1 = 1 - 2 / (9.0 * a)
-    denom = 1 + x * math.sqrt(2 / (a - 4.0))
-    if denom == 0:
-        return math.nan
-    term2 = math.copysign(1.0, denom) * ((1 - 2.0 / a) / abs(denom)) ** (1 / 3.0)
-    return (term1 - term2) / math.sqrt(2 / (9.0 * a))
+    """Anscombe and Glynn's test: the sample kurtosis (3 for normal data) as a
+    standard normal value.
+
+    The standardised kurtosis is matched to a chi-square variable with the same
+    skewness, whose cube root is nearly normal.
+    """
+    mean = 3.0 * (n - 1) / (n + 1)
+    variance = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5))
+    skewness = 6.0 * (n**2 - 5 * n + 2) / ((n + 7) * (n + 9))
+    skewness *= math.sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    inverse = 2 / skewness
+    freedom = 6 + 4 * inverse * (inverse + math.hypot(1, inverse))
+    spread = 2 / (9 * freedom)
+    ratio = (1 - 2 / freedom) / (1 + (kurt - mean) / math.sqrt(variance) * math.sqrt(2 / (freedom - 4)))
+    return (1 - spread - math.cbrt(ratio)) / math.sqrt(spread)
 
 
 def omnibus(skew: float, kurt: float, n: float) -> float:
-    """D'Agostino–Pearson K² statistic; NaN when n < 8."""
+    """D'Agostino and Pearson's K^2 statistic; NaN when n < 8."""
     if n is None or n < 8 or skew is None or kurt is None:
         return math.nan
     try:

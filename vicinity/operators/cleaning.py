@@ -184,22 +184,3 @@ def venue_category_rows(venues_raw: DataFrame, rules: list[C.Rule], keep_rule_id
     if keep_rule_ids:
         cols += ["cuisine_rule_id", "food_rule_id"]
     return out.select(*cols)
-
-
-def discover_levels(df: DataFrame, col: str, max_levels: int = 1_000) -> list[str]:
-    """The sorted non-NULL distinct values of ``col``, for one-hot columns.
-
-    A distinct aggregation over the data; only the levels reach the driver,
-    and their number is checked against ``max_levels`` before collecting.
-    """
-    levels = df.where(F.col(col).isNotNull()).select(col).distinct().limit(max_levels + 1).collect()
-    if len(levels) > max_levels:
-        raise ValueError(f"{col} has more than {max_levels} levels; pass the levels explicitly")
-    return sorted(r[0] for r in levels)
-
-
-def one_hot_discovered(df: DataFrame, col: str, prefix: str | None = None, max_levels: int = 1_000) -> DataFrame:
-    """Add one 1/0 column per level of ``col`` found in the data (sorted),
-    named ``<prefix>_<level>``; NULL gives all zeros."""
-    levels = discover_levels(df, col, max_levels)
-    return df.withColumns(X.one_hot(col, levels, prefix or col))

@@ -177,7 +177,7 @@ def solve_moments(row: dict, terms: list[str], level: float) -> dict:
         condition_number=None,
         sxx_inv=[None] * (k * k),
     )
-    if n == 0 or k == 0 or _is_singular(sxx):
+    if n == 0 or k == 0 or not math.isfinite(ybar) or _is_singular(sxx):
         out.update(nulls)
         return out
     inv = np.linalg.inv(sxx)
@@ -208,7 +208,11 @@ def solve_moments(row: dict, terms: list[str], level: float) -> dict:
         with np.errstate(divide="ignore", invalid="ignore"):
             tv = np.asarray(est) / se
         tcrit = stats.t_quantile(1.0 - (1.0 - level) / 2.0, nu)
-        pv = [stats.t_two_sided_p(float(t), nu) if se_i > 0 else math.nan for t, se_i in zip(tv, se)]
+        # Without any error, a term that is not 0 differs from 0 for certain.
+        pv = [
+            stats.t_two_sided_p(float(t), nu) if se_i > 0 else 0.0 if e else math.nan
+            for t, e, se_i in zip(tv, est, se)
+        ]
         fval = ((syy - sse) / k) / s2 if s2 > 0 else math.nan
         ll = -(n / 2.0) * (math.log(2 * math.pi) + math.log(sse / n) + 1) if sse > 0 else math.nan
         out.update(
@@ -413,10 +417,13 @@ class MomentMatrix:
 
 
 def adjusted_response(fit: dict, y: str, controls: Sequence[str]) -> dict:
-    """The linear combination y − b₀ − Σ b·control, for ``MomentMatrix``."""
+    """The linear combination y − b₀ − Σ b·control, for ``MomentMatrix``.
+
+    Where the control model is singular it is undefined, and so are fits on it.
+    """
     est = fit["estimate"]
     if est is None or any(e is None for e in est[: len(controls) + 1]):
-        raise ValueError("the control model is singular; the adjusted response is undefined")
+        return {None: math.nan}
     combo = {None: -float(est[0]), y: 1.0}
     for b, c in zip(est[1 : len(controls) + 1], controls):
         combo[c] = combo.get(c, 0.0) - float(b)

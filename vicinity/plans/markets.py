@@ -174,9 +174,15 @@ def approx_price_quantiles(spark: SparkSession, tables_dir: str, accuracy: int =
     )
 
 
-def approx_distinct_venues(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Rows and an approximate distinct business count per city string (a sketch)."""
+def approx_distinct_venues(spark: SparkSession, tables_dir: str, log_buckets: int = 14) -> DataFrame:
+    """Rows and an approximate distinct business count per city string.
+
+    The sketch lists its values while they are few, so small counts are exact.
+    """
     p = Pipeline(spark, tables_dir)
     return p.inputs.venues_raw.groupBy("city").agg(
-        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("business_id", rsd).alias("approx_distinct")
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(
+            F.hll_sketch_estimate(F.hll_sketch_agg("business_id", log_buckets)), F.lit(0)
+        ).alias("approx_distinct"),
     )

@@ -125,13 +125,14 @@ def unknown_neighbourhoods(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys of the raw inputs that occur in more than one row.
 
-    Distinct complete rows are counted with a hash of every column, so the
-    check shuffles fixed-width values rather than whole rows.
+    Distinct complete rows are counted with a hash of every column and of which
+    columns are NULL, so the check shuffles fixed-width values rather than whole
+    rows.
     """
     p = Pipeline(spark, tables_dir)
 
     def report(df: DataFrame, table: str, key_value) -> DataFrame:
-        row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+        row_hash = F.xxhash64(*df.columns, *[F.isnull(c) for c in df.columns])
         return (
             df.select(key_value.alias("key_value"), row_hash.alias("_h"))
             .groupBy("key_value")
