@@ -67,6 +67,25 @@ def test_staged_read_turns_tokens_into_null(spark):
     assert names[8] is None and names[4] is None and names[3] == "  padded  "
 
 
+def test_malformed_fields_are_null(spark):
+    """One good row and one in which no field fits its type, made up for the test."""
+    path = os.path.join(scratch(), "bad")
+    spark.createDataFrame(
+        [("1", "2024-02-29", "2024-02-29", "1.5"), ("one", "2024-02-30", "soon", "1,5")],
+        "id string, day string, other string, x string",
+    ).write.option("header", True).csv(path)
+    schema = T.StructType(
+        [
+            T.StructField("id", T.LongType()),
+            T.StructField("day", T.DateType()),
+            T.StructField("other", T.TimestampType()),
+            T.StructField("x", T.DoubleType()),
+        ]
+    )
+    rows = {tuple(r) for r in text_files.read_csv(spark, path, schema).select("id", "day", "x").collect()}
+    assert rows == {(1, datetime.date(2024, 2, 29), 1.5), (None, None, None)}
+
+
 def test_single_file_export_has_one_header(spark):
     df = spark.createDataFrame(ROWS, SCHEMA).repartition(4)
     path = os.path.join(scratch(), "one")

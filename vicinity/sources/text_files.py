@@ -87,7 +87,8 @@ def read_csv(
     """Read CSV by header name and cast each column to ``schema``'s type.
 
     ``missing_tokens``: whole-field values read as NULL (case-sensitive, no
-    trimming), on top of empty unquoted fields.
+    trimming), on top of empty unquoted fields.  A field that does not fit its
+    type is NULL, too, so one malformed field never ends a job.
     """
     names = csv_header(spark, path)
     text_schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
@@ -102,11 +103,11 @@ def read_csv(
         if missing_tokens is not None:
             c = X.missing_to_null(c, missing_tokens)
         if isinstance(f.dataType, T.TimestampType):
-            c = F.to_timestamp(c, TIMESTAMP_FORMAT)
+            c = F.try_to_timestamp(c, F.lit(TIMESTAMP_FORMAT))
         elif isinstance(f.dataType, T.DateType):
-            c = F.to_date(c, DATE_FORMAT)
+            c = F.try_to_timestamp(c, F.lit(DATE_FORMAT)).cast("date")
         elif not isinstance(f.dataType, T.StringType):
-            c = c.cast(f.dataType)
+            c = c.try_cast(f.dataType)
         cols.append(c.alias(f.name))
     return raw.select(*cols)
 
