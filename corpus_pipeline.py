@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from vicinity.llm import languages, near_duplicates, packing, secrets, toxicity
 from vicinity.session import scratch_path
 
+#: Documents count as near-duplicates from this overlap of their shingles on.
+NEAR_DUPLICATE_PERCENT = 80
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop texts without letters and those that no language's model knows."""
@@ -31,7 +34,7 @@ def keep_harmless(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return near_duplicates.drop_duplicates(docs)
+    return near_duplicates.drop_duplicates(docs, NEAR_DUPLICATE_PERCENT)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

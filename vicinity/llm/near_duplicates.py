@@ -15,6 +15,7 @@ become lists of pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,12 +28,13 @@ from vicinity.llm.graph import components
 from vicinity.session import cut_lineage, ship_package
 
 SHINGLE_WORDS = 5
-#: Link documents whose sets overlap by at least this percentage of their union.
+#: Link documents whose sets overlap by at least this percentage of their union,
+#: unless told otherwise.
 OVERLAP_PERCENT = 85
 
-#: Two documents at the threshold share no band with probability 3e-6; at an
-#: overlap of 30 % they share one with probability 0.3 %.
-BANDS = 40
+#: There are as many bands as it takes for two documents at the threshold to share
+#: none with this probability: 40 at 85 %, 70 at 80 %.
+MISSED = 3e-6
 BAND_ROWS = 8
 UNIVERSE_BITS = 20
 
@@ -45,7 +47,6 @@ _BYTE_VALUES = _SEED.integers(1, 1 << 63, 256, dtype=np.uint64)
 _BASE = int(_SEED.integers(1, 1 << 62)) * 2 + 1
 _PLACE_VALUES = _SEED.integers(1, 1 << 63, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
 _ROW_VALUES = _SEED.integers(1, 1 << 63, BAND_ROWS, dtype=np.uint64) | np.uint64(1)
-_BAND_VALUES = _SEED.integers(1, 1 << 63, BANDS, dtype=np.uint64)
 _BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
@@ -100,10 +101,16 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(_mix(whole))
 
 
+def bands_for(percent: int) -> int:
+    """How many bands find documents that overlap by ``percent``."""
+    agree = min(percent / 100, 0.99) ** BAND_ROWS
+    return math.ceil(math.log(MISSED) / math.log1p(-agree))
+
+
 class CirculantMinHash:
     """Signatures whose coordinates are circular shifts of one permutation."""
 
-    def __init__(self, coordinates: int = BANDS * BAND_ROWS, bits: int = UNIVERSE_BITS) -> None:
+    def __init__(self, coordinates: int, bits: int = UNIVERSE_BITS) -> None:
         order = np.random.default_rng(7).permutation(1 << bits).astype(np.uint32)
         wrapped = np.concatenate([order, order[: coordinates - 1]])
         self._shifted = np.lib.stride_tricks.sliding_window_view(wrapped, coordinates)
@@ -122,8 +129,9 @@ class CirculantMinHash:
 
 def bands(signature: np.ndarray) -> np.ndarray:
     """One bucket number for each band of a signature."""
-    rows = signature.reshape(BANDS, BAND_ROWS).astype(np.uint64)
-    return _mix((rows * _ROW_VALUES).sum(axis=1, dtype=np.uint64) + _BAND_VALUES).view(np.int64)
+    rows = signature.reshape(-1, BAND_ROWS).astype(np.uint64)
+    own = _mix(np.arange(1, len(rows) + 1, dtype=np.uint64))
+    return _mix((rows * _ROW_VALUES).sum(axis=1, dtype=np.uint64) + own).view(np.int64)
 
 
 def set_key(hashes: np.ndarray) -> int:
@@ -132,7 +140,7 @@ def set_key(hashes: np.ndarray) -> int:
 
 
 def spanning_links(
-    keys: list[int], sets: list[np.ndarray], percent: int = OVERLAP_PERCENT
+    keys: list[int], sets: list[np.ndarray], percent: int
 ) -> list[tuple[int, int]]:
     """Links that connect all sets which overlap by ``percent`` or more, directly or in steps.
 
@@ -178,12 +186,13 @@ def spanning_links(
     return links
 
 
-def sign_documents(documents: DataFrame) -> DataFrame:
+def sign_documents(documents: DataFrame, percent: int) -> DataFrame:
     """doc_id, n_shingles, the key of the set and its buckets (both null for empty sets)."""
+    coordinates = bands_for(percent) * BAND_ROWS
     ship_package(documents.sparkSession)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        minhash = CirculantMinHash()
+        minhash = CirculantMinHash(coordinates)
         for batch in batches:
             rows = []
             for text in batch["text"]:
@@ -220,7 +229,9 @@ def bucket_links(signed: DataFrame) -> DataFrame:
     return members.join(hubs, "bucket").select(F.col("set_key").alias("a"), F.col("hub").alias("b"))
 
 
-def confirm_links(documents: DataFrame, signed: DataFrame, clusters: DataFrame) -> DataFrame:
+def confirm_links(
+    documents: DataFrame, signed: DataFrame, clusters: DataFrame, percent: int
+) -> DataFrame:
     """Confirmed links between set keys of the same cluster, as columns a and b.
 
     Each set is read from one document that has it.
@@ -265,14 +276,14 @@ def confirm_links(documents: DataFrame, signed: DataFrame, clusters: DataFrame)
     def compare(members: pd.DataFrame) -> pd.DataFrame:
         members = members.drop_duplicates("set_key")
         sets = [np.frombuffer(s, np.uint64) for s in members["shingles"]]
-        links = spanning_links(members["set_key"].tolist(), sets)
+        links = spanning_links(members["set_key"].tolist(), sets, percent)
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     return dealt.groupBy("cluster", "low", "high").applyInPandas(compare, "a long, b long")
 
 
-def group_documents(documents: DataFrame) -> DataFrame:
-    """Groups of near-duplicate documents.
+def group_documents(documents: DataFrame, percent: int = OVERLAP_PERCENT) -> DataFrame:
+    """Groups of near-duplicate documents, linked from an overlap of ``percent`` on.
 
     Returns a row per input row: doc_id, n_shingles, component_id (the smallest
     doc_id reachable over links, its own included) and kept (whether that is
@@ -281,9 +292,9 @@ def group_documents(documents: DataFrame) -> DataFrame:
     like others; one whose group has no id at all has a null component and is
     kept.
     """
-    signed = cut_lineage(sign_documents(documents))
+    signed = cut_lineage(sign_documents(documents, percent))
     clusters = cut_lineage(components(bucket_links(signed)))
-    confirmed = components(confirm_links(documents, signed, clusters))
+    confirmed = components(confirm_links(documents, signed, clusters, percent))
     grouped = signed.drop("buckets").join(
         confirmed.select(F.col("node").alias("set_key"), "component"), "set_key", "left"
     )
@@ -300,13 +311,13 @@ def group_documents(documents: DataFrame) -> DataFrame:
     )
 
 
-def drop_duplicates(documents: DataFrame) -> DataFrame:
+def drop_duplicates(documents: DataFrame, percent: int = OVERLAP_PERCENT) -> DataFrame:
     """One document of each group of near-duplicates, with all its columns.
 
     It is the one with the smallest doc_id.  Of rows that repeat an id, those
     with different texts stay apart and one of each text stays.
     """
-    groups = cut_lineage(group_documents(documents).select("doc_id", "kept"))
+    groups = cut_lineage(group_documents(documents, percent).select("doc_id", "kept"))
     ids = groups.groupBy("doc_id").agg(
         F.count(F.lit(1)).alias("_rows"), F.max("kept").alias("_kept")
     )
