@@ -13,11 +13,14 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
 
 
-def drawn(column: str, wanted: int, every: int) -> Column:
+def drawn(column: str, wanted: int, every: int | Column) -> Column:
     """Whether a row is among about ``wanted`` of ``every`` rows, or all if there are fewer.
 
     The value of ``column`` decides, so a task that runs again draws the same rows.
     """
+    place = F.pmod(F.xxhash64(column), F.lit(_PARTS))
+    if isinstance(every, Column):
+        return place < F.lit(_PARTS * wanted) / every
     if every <= wanted:
         return F.lit(True)
-    return F.pmod(F.xxhash64(column), F.lit(_PARTS)) < int(_PARTS * wanted / every)
+    return place < int(_PARTS * wanted / every)
