@@ -20,6 +20,7 @@ from vicinity.functions import stats
 from vicinity.operators import aggregates
 from vicinity.operators import regression as R
 from vicinity.plans.pipeline import CONTROLS, Pipeline
+from vicinity.sources.tables import read_table
 
 PRICE = "price"
 RATING = "avg_rating_nearby"
@@ -154,6 +155,63 @@ def neighbourhood_slopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+#: The two readings of adjusted price and the fit that stands for each.
+READINGS = {"adj_r": "adj_r~count", "adj_c": "adj_c~count"}
+
+#: How far a fitted coefficient may lie from one printed with two decimals.
+PRINTED_ROUNDING = 0.005
+
+
+def match_published(published: DataFrame, slopes: DataFrame) -> DataFrame:
+    """Published effects against fitted ones, for each reading of adjusted price.
+
+    ``slopes`` is as ``neighbourhood_slopes`` returns it.  A neighbourhood has a
+    row where it is published, or found significant with a positive slope.
+    """
+    readings = F.explode(F.array(*map(F.lit, READINGS)))
+    printed = published.select(
+        readings.alias("reading"),
+        "neighbourhood",
+        F.col("coefficient").alias("published_coefficient"),
+        F.col("p_value").alias("published_p_value"),
+        F.lit(True).alias("_published"),
+    )
+    fitted = slopes.where(F.col("fit").isin(*READINGS.values())).select(
+        F.substring_index("fit", "~", 1).alias("reading"),
+        "neighbourhood",
+        F.col("slope").alias("coefficient"),
+        "p_value",
+        F.coalesce((F.col("p_value") < ALPHA) & (F.col("slope") > 0), F.lit(False)).alias("_found"),
+    )
+    status = (
+        F.when(F.col("_published") & F.col("_found"), "both")
+        .when(F.col("_published"), "published_only")
+        .when(F.col("_found"), "found_only")
+    )
+    near = F.abs(F.col("coefficient") - F.col("published_coefficient")) <= PRINTED_ROUNDING
+    return (
+        printed.join(fitted, ["reading", "neighbourhood"], "full")
+        .withColumn("status", status)
+        .where("status IS NOT NULL")
+        .select(
+            "reading",
+            "neighbourhood",
+            "status",
+            "published_coefficient",
+            "published_p_value",
+            "coefficient",
+            "p_value",
+            F.coalesce((F.col("status") == "both") & near, F.lit(False)).alias("reproduced"),
+        )
+    )
+
+
+def published_significance_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which published neighbourhood effects fresh fits reproduce, under either reading."""
+    published = read_table(spark, tables_dir, "published_effects")
+    return match_published(published, neighbourhood_slopes(spark, tables_dir))
+
+
 def segment_reports(
     spark: SparkSession, tables_dir: str, neighbourhoods: Sequence[str] = DEFAULT_SEGMENTS
 ) -> DataFrame:

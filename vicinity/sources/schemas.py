@@ -91,6 +91,14 @@ CATEGORY_RULES = T.StructType(
     ]
 )
 
+PUBLISHED_EFFECTS = T.StructType(
+    [
+        T.StructField("neighbourhood", T.StringType()),
+        T.StructField("p_value", T.DoubleType()),
+        T.StructField("coefficient", T.DoubleType()),
+    ]
+)
+
 #: Columns of the cleaned listing table, in order.
 LISTINGS_CLEAN = T.StructType(
     [
@@ -155,4 +163,5 @@ TABLE_SCHEMAS = {
     "venues_raw": VENUES_RAW,
     "neighbourhoods": NEIGHBOURHOODS,
     "category_rules": CATEGORY_RULES,
+    "published_effects": PUBLISHED_EFFECTS,
 }
