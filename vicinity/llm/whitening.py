@@ -33,8 +33,10 @@ FARTHEST = float(2**53)
 COMPONENTS = 16
 #: Rows that a task multiplies at a time.
 BLOCK_ROWS = 4096
-#: Singular values below this share of the greatest count as 0.
+#: Lengths below this share of the greatest are rounding.
 NOTHING = 1e-12
+#: The least deviation of a component, as a share of the greatest.
+NARROWEST = 1e-6
 
 
 class Whitening(NamedTuple):
@@ -161,8 +163,9 @@ def bidiagonalise(
 def fit_whitening(whole: DataFrame, size: int, components: int = COMPONENTS) -> Whitening | None:
     """Fit on each distinct vector ``x`` of ``size`` whole numbers; None if there is none.
 
-    Directions in which the vectors do not differ are left out, so there can be
-    fewer components than asked for.
+    Directions in which the vectors do not differ, or less than a millionth as
+    much as in the widest one, are left out, so there can be fewer components
+    than asked for.
     """
     ship_package(whole.sparkSession)
     distinct = whole.select("x").distinct()
@@ -186,7 +189,7 @@ def fit_whitening(whole: DataFrame, size: int, components: int = COMPONENTS) ->
     total = float(np.sum(squares)) / count
     right, b = bidiagonalise(multiply, size)
     _, deviations, inner = np.linalg.svd(b)
-    kept = deviations[:components] > NOTHING**0.5 * deviations[0]
+    kept = deviations[:components] > NARROWEST * deviations[0]
     found = (right @ inner.T).T[:components][kept]
     # Either sign will do; the greatest entry is made positive, so runs agree.
     found *= np.sign(found[np.arange(len(found)), np.abs(found).argmax(axis=1)])[:, None]
