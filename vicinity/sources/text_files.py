@@ -8,14 +8,16 @@ ISO dates; timestamps carry microseconds and an explicit UTC offset.
 
 Files are read by header name: the header gives the column order, every
 column is read as text, then selected and cast by name to the declared type.
+Where no types are declared they are worked out, so that no value changes.
 A multi-line CSV file cannot be split, so large inputs should be many files.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,27 +83,75 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**_READ_OPTIONS).option("inferSchema", "false").csv(path).columns
 
 
+def _read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """CSV with every column as text; only empty unquoted fields are NULL."""
+    names = csv_header(spark, path)
+    text_schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    raw = spark.read.options(**_READ_OPTIONS).schema(text_schema).csv(path)
+    cols = [F.col(f"`{n}`") for n in names]
+    return raw.select(*[F.when(c == _EMPTY_MARKER, F.lit("")).otherwise(c).alias(n) for c, n in zip(cols, names)])
+
+
+#: Types a column of text may turn out to have, the first that fits is taken.
+WORKED_OUT = ("int", "bigint", "double", "boolean", "date", "timestamp")
+
+
+def _from_text(text: Column, kind: str) -> Column:
+    if kind == "timestamp":
+        return F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT))
+    return text.try_cast(kind)
+
+
+def work_out_types(text: DataFrame) -> DataFrame:
+    """Give columns of text the narrowest type that keeps every value as it is written.
+
+    A type fits if each value, turned into it and back, is the same text again, so
+    ``007`` and ``1.50`` stay text.  One pass checks all columns and types.  A
+    column without any value stays text.
+    """
+    checks = []
+    for name in text.columns:
+        value = F.col(f"`{name}`")
+        for kind in WORKED_OUT:
+            back = _from_text(value, kind)
+            back = F.date_format(back, TIMESTAMP_FORMAT) if kind == "timestamp" else back.cast("string")
+            checks.append(F.bool_and(F.when(value.isNotNull(), back.eqNullSafe(value))))
+    fits = iter(text.agg(F.array(*checks).alias("fits")).first()["fits"] if checks else [])
+    cols = []
+    for name in text.columns:
+        kinds = [kind for kind in WORKED_OUT if next(fits)]
+        value = F.col(f"`{name}`")
+        cols.append((_from_text(value, kinds[0]) if kinds else value).alias(name))
+    return text.select(*cols)
+
+
 def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType, missing_tokens: Iterable[str] | None = None
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = None,
+    missing_tokens: Iterable[str] | None = None,
 ) -> DataFrame:
     """Read CSV by header name and cast each column to ``schema``'s type.
 
+    Without a schema all columns are read and their types worked out.
     ``missing_tokens``: whole-field values read as NULL (case-sensitive, no
     trimming), on top of empty unquoted fields.  A field that does not fit its
     type is NULL, too, so one malformed field never ends a job.
     """
-    names = csv_header(spark, path)
-    text_schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    raw = spark.read.options(**_READ_OPTIONS).schema(text_schema).csv(path)
-    missing = {f.name for f in schema.fields} - set(names)
+    raw = _read_csv_text(spark, path)
+    names = raw.columns if schema is None else [f.name for f in schema.fields]
+    missing = set(names) - set(raw.columns)
     if missing:
         raise ValueError(f"CSV at {path} lacks columns {sorted(missing)}")
+    text = {n: F.col(f"`{n}`") for n in names}
+    if missing_tokens is not None:
+        tokens = list(missing_tokens)
+        text = {n: X.missing_to_null(c, tokens) for n, c in text.items()}
+    if schema is None:
+        return work_out_types(raw.select(*[c.alias(n) for n, c in text.items()]))
     cols = []
     for f in schema.fields:
-        c = F.col(f"`{f.name}`")
-        c = F.when(c == _EMPTY_MARKER, F.lit("")).otherwise(c)
-        if missing_tokens is not None:
-            c = X.missing_to_null(c, missing_tokens)
+        c = text[f.name]
         if isinstance(f.dataType, T.TimestampType):
             c = F.try_to_timestamp(c, F.lit(TIMESTAMP_FORMAT))
         elif isinstance(f.dataType, T.DateType):
@@ -117,16 +167,48 @@ def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> N
     df.write.mode(mode).option("timestampFormat", TIMESTAMP_FORMAT).json(path)
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read JSON lines with a declared (possibly nested) schema; extra fields are ignored."""
-    return (
-        spark.read.schema(schema)
-        .option("mode", "PERMISSIVE")
-        .option("timestampFormat", TIMESTAMP_FORMAT)
-        .json(path)
+def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read JSON lines with a declared (possibly nested) schema; extra fields are ignored.
+
+    Without a schema the fields found in any line are read, with the types they
+    are written in; text stays text, whatever it looks like.
+    """
+    reader = spark.read.option("mode", "PERMISSIVE").option("timestampFormat", TIMESTAMP_FORMAT)
+    return (reader if schema is None else reader.schema(schema)).json(path)
+
+
+def with_columns_of(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns a job needs, in its types; a column that ``df`` lacks is NULL.
+
+    JSON leaves NULL fields out, so a column without any value is not in the file.
+    """
+    have = set(df.columns)
+    return df.select(
+        *[(F.col(f"`{f.name}`") if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema]
     )
 
 
+def save_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> None:
+    """Store frames as named tables of the session's catalog, replacing earlier ones.
+
+    All frames are written to new folders under ``root`` first; only then do the
+    names lead to them.  If a write fails, every name still opens its old table.
+    Old files are left where they are.
+    """
+    paths = {name: f"{root.rstrip('/')}/{name}/{uuid.uuid4().hex}" for name in tables}
+    for name, df in tables.items():
+        df.write.parquet(paths[name])
+    for name, path in paths.items():
+        schema = spark.read.parquet(path).schema
+        if spark.catalog.tableExists(name):
+            if spark.table(name).schema == schema:
+                spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{path}'")
+                spark.catalog.refreshTable(name)
+                continue
+            spark.sql(f"ALTER TABLE `{name}` RENAME TO `{name}_until_{uuid.uuid4().hex}`")
+        spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+
+
 def save_table(df: DataFrame, name: str, mode: str = "overwrite") -> None:
     """Store ``df`` as a named Parquet table in the session's catalog."""
     df.write.format("parquet").mode(mode).saveAsTable(name)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vicinity import session
@@ -216,6 +216,57 @@ def stream_scrape_counts(spark: SparkSession, feed: str, root: str | None = None
     return counts.read().select("market", "last_scraped", "listings", "priced", "avg_price")
 
 
+def price_drops(snapshots: Column, drop_percent: int) -> Column:
+    """Those of a listing's snapshots that cost at least ``drop_percent`` less than the one before.
+
+    ``snapshots`` is an array of (scrape_id, last_scraped, price) in order of scrape_id.
+    """
+
+    def with_old_price(s: Column, place: Column) -> Column:
+        return F.struct(
+            s["scrape_id"].alias("scrape_id"),
+            s["last_scraped"].alias("last_scraped"),
+            F.when(place > 0, F.get(snapshots, place - 1)["price"]).alias("old_price"),
+            s["price"].alias("new_price"),
+        )
+
+    left = F.lit(100 - drop_percent).cast("long")
+    return F.filter(
+        F.transform(snapshots, with_old_price),
+        lambda s: F.lit(100).cast("long") * s["new_price"] <= left * s["old_price"],
+    )
+
+
+def stream_price_drops(
+    spark: SparkSession, feed: str, root: str | None = None, drop_percent: int = 20
+) -> DataFrame:
+    """Keep a table of listings whose price fell sharply since the previous scrape.
+
+    The stream's state holds the priced snapshots of each listing, a few numbers a
+    scrape.  A snapshot may arrive however late: every batch judges the listings it
+    touches anew, and their alerts replace the earlier ones, so a late snapshot can
+    add, change or withdraw them.
+    """
+    root = _root(spark, root)
+    table = UpsertTable(spark, f"{root}/price_drops", ["id"], "_batch")
+    priced = (
+        listing_stream(spark, feed)
+        .select("id", "scrape_id", "last_scraped", X.parse_currency("price").alias("price"))
+        .where("price > 0")
+    )
+    # A set, so rows delivered twice count once.
+    seen = priced.groupBy("id").agg(F.collect_set(F.struct("scrape_id", "last_scraped", "price")).alias("snapshots"))
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        ordered = batch.select("id", F.array_sort("snapshots").alias("snapshots"))
+        alerts = ordered.select("id", price_drops(F.col("snapshots"), drop_percent).alias("alerts"))
+        stamped = alerts.withColumn("_batch", F.lit(batch_id).cast("long"))
+        table.apply_batch(stamped.withColumn(LIVE, F.size("alerts") > 0), batch_id)
+
+    run(seen, each, f"{root}/_checkpoints/price_drops", mode="update")
+    return table.read().select("id", F.inline("alerts"))
+
+
 def stream_venue_categories(spark: SparkSession, feed: str, tables_dir: str, root: str | None = None) -> DataFrame:
     """Classify businesses as venue records arrive; one row per business."""
     root = _root(spark, root)
