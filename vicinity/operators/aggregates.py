@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -36,6 +36,21 @@ def exact_median(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
     )
 
 
+def median_of_counts(values: str, total: str) -> Column:
+    """Exact median of a sorted array of (value, rows) structs with ``total`` rows; NULL if empty."""
+    middle = [f"({total} + 1) DIV 2", f"{total} DIV 2 + 1"]
+
+    def at(rank: str, field: str) -> str:
+        return f"if(s.{field} IS NULL AND s.seen + x.rows >= {rank}, CAST(x.value AS double), s.{field}) AS {field}"
+
+    return F.expr(
+        f"""aggregate({values},
+            struct(0L AS seen, CAST(NULL AS double) AS low, CAST(NULL AS double) AS high),
+            (s, x) -> struct(s.seen + x.rows AS seen, {at(middle[0], "low")}, {at(middle[1], "high")}),
+            s -> (s.low + s.high) / 2)"""
+    )
+
+
 def approx_median(df: DataFrame, value: str, by: Sequence[str] = (), accuracy: int = 10_000) -> DataFrame:
     """Approximate median (a member of the data) with bounded memory per group."""
     by = list(by)

@@ -60,10 +60,12 @@ def radius_join(
     right_coords: tuple[str, str] = ("v_latitude", "v_longitude"),
     distance_col: str | None = "distance_km",
     expand: str = "right",
+    on: Sequence[str] = (),
 ) -> DataFrame:
     """Pairs of ``left`` and ``right`` rows within ``radius_km`` (inclusive).
 
-    The two inputs must have disjoint column names.  Rows with a NULL
+    The two inputs must have disjoint column names, but for the columns in
+    ``on``, in which the rows of a pair must be equal.  Rows with a NULL
     coordinate never pair.  The result has every column of both inputs plus
     ``distance_col`` (left out when it is None).  ``expand`` names the side
     copied to neighbouring cells (choose the smaller one).
@@ -106,7 +108,7 @@ def radius_join(
         L = expanded(L)
     else:
         raise ValueError("expand must be 'left' or 'right'")
-    pairs = L.join(R, on=keys, how="inner")
+    pairs = L.join(R, on=[*keys, *on], how="inner")
     dist = distance(metric, F.col(llat), F.col(llon), F.col(rlat), F.col(rlon))
     exact = dist <= F.lit(float(radius_km))
     if metric == HAVERSINE:
