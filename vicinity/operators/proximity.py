@@ -33,6 +33,13 @@ from vicinity.functions import geo
 HAVERSINE = "haversine"
 PLANAR = "planar"
 
+#: Rows of a join's right side, copies included, that are sent to every task: about 100 MB.
+BROADCAST_ROWS = 1_000_000
+#: A salted join uses the usual number of tasks unless they would have fewer or more pairs than this.
+LEAST_PAIRS, MOST_PAIRS = 200_000, 50_000_000
+#: Keys with more than a task's share of pairs divided by this are split.
+SPLITS = 8
+
 #: Longest possible great-circle distance (half the circumference).
 MAX_ARC_KM = math.pi * geo.EARTH_RADIUS_KM
 
@@ -61,6 +68,7 @@ def radius_join(
     distance_col: str | None = "distance_km",
     expand: str = "right",
     on: Sequence[str] = (),
+    balanced: bool = False,
 ) -> DataFrame:
     """Pairs of ``left`` and ``right`` rows within ``radius_km`` (inclusive).
 
@@ -68,7 +76,9 @@ def radius_join(
     ``on``, in which the rows of a pair must be equal.  Rows with a NULL
     coordinate never pair.  The result has every column of both inputs plus
     ``distance_col`` (left out when it is None).  ``expand`` names the side
-    copied to neighbouring cells (choose the smaller one).
+    copied to neighbouring cells (choose the smaller one).  With ``balanced``
+    every task gets about the same number of pairs (see ``balanced_join``); both
+    inputs should then be cheap to read twice.
 
     For the great-circle metric the test runs on the chord between the
     points' 3-D positions, computed once per point: a pair whose squared chord
@@ -108,7 +118,8 @@ def radius_join(
         L = expanded(L)
     else:
         raise ValueError("expand must be 'left' or 'right'")
-    pairs = L.join(R, on=[*keys, *on], how="inner")
+    join = balanced_join if balanced else DataFrame.join
+    pairs = join(L, R, [*keys, *on])
     dist = distance(metric, F.col(llat), F.col(llon), F.col(rlat), F.col(rlon))
     exact = dist <= F.lit(float(radius_km))
     if metric == HAVERSINE:
@@ -125,6 +136,50 @@ def radius_join(
     return kept.withColumn(distance_col, dist) if distance_col else kept
 
 
+def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` with about the same number of pairs in every task.
+
+    A dense cell is small in bytes and large in pairs, so Spark would neither
+    split it nor start enough tasks.  If ``right``, with its copies in all cells,
+    is small enough, every task gets it whole and left rows are dealt evenly,
+    whatever their cell; otherwise the work is dealt by counted pairs.
+    """
+    usual = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Counted up to the limit only; a number of partitions given here is kept by Spark.
+    if right.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+        return left.repartition(usual, *left.columns).join(F.broadcast(right), list(keys))
+    return salted_join(left, right, keys, usual)
+
+
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], usual: int) -> DataFrame:
+    """Inner join on ``keys`` by shuffles, dealt by the number of pairs.
+
+    The pairs of each key are counted first.  The number of tasks follows from
+    their sum (``usual`` unless they would have too few or too many), and a key
+    with more than a fraction of a task's share is split: its left rows are spread
+    over several salts and its right rows are copied to each.
+    """
+    of_left, of_right = (
+        df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)) for df, name in ((left, "_l"), (right, "_r"))
+    )
+    counts = of_left.join(of_right, list(keys)).select(*keys, (F.col("_l") * F.col("_r")).alias("_pairs"))
+    counts = session.cut_lineage(counts)
+    total = counts.agg(F.sum("_pairs")).first()[0] or 0
+    tasks = max(min(usual, total // LEAST_PAIRS), total // MOST_PAIRS, 1)
+    share = max(total // (tasks * SPLITS), 1)
+    # At most tasks * SPLITS keys have more than a share, whatever the size of the input.
+    heavy = F.broadcast(
+        counts.where(F.col("_pairs") > share).select(*keys, F.ceil(F.col("_pairs") / share).cast("int").alias("_salts"))
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+    own = F.pmod(F.xxhash64(*[c for c in left.columns if c not in keys]), salts).cast("int").alias("_salt")
+    spread = left.join(heavy, list(keys), "left").select(*left.columns, own)
+    every = F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+    copied = right.join(heavy, list(keys), "left").select(*right.columns, every)
+    salted = [*keys, "_salt"]
+    return spread.repartition(tasks, *salted).join(copied.repartition(tasks, *salted), salted).drop("_salt")
+
+
 def with_neighbour_measures(
     listings: DataFrame,
     venues: DataFrame,
@@ -147,7 +202,7 @@ def with_neighbour_measures(
         F.col("stars").cast("double").alias("v_stars"),
         F.col("review_count").cast("double").alias("v_weight"),
     )
-    pairs = radius_join(L, V, radius_km, metric, distance_col=None).select(
+    pairs = radius_join(L, V, radius_km, metric, distance_col=None, balanced=True).select(
         key, "v_stars", "v_weight", F.lit(1).alias("v_hit")
     )
     # Markers come from the same projected subtree as the join input, so the
@@ -245,8 +300,11 @@ def _cell_bounded_round(pending: DataFrame, venues: DataFrame, k: int, r: float,
     limit = geo.chord_for_arc_km(r)
     settled = ustar.where(F.col("_u").isNotNull() & (F.col("_u") <= F.lit(limit))) if not last else ustar
     chosen = ranked.join(settled, key).where(F.col("_u").isNull() | (F.col("_lb") <= F.col("_u") + F.lit(1e-9)))
-    pairs = chosen.select(key, "latitude", "longitude", "_f0", "_f1", "_f2").join(
-        v.select("business_id", "v_latitude", "v_longitude", "_f0", "_f1", "_f2"), ["_f0", "_f1", "_f2"]
+    # A far city may be a single cell to all listings.
+    pairs = balanced_join(
+        chosen.select(key, "latitude", "longitude", "_f0", "_f1", "_f2"),
+        v.select("business_id", "v_latitude", "v_longitude", "_f0", "_f1", "_f2"),
+        ["_f0", "_f1", "_f2"],
     )
     pairs = pairs.withColumn(
         "distance_km", distance(HAVERSINE, "latitude", "longitude", "v_latitude", "v_longitude")
@@ -297,15 +355,17 @@ def nearest_k(
             done_keys = checkpoint(done_keys)
             top = top_k_per_key(pairs.join(done_keys, key, "left_semi"), key, order, k)
         else:
-            pairs = radius_join(pending, V, r, HAVERSINE)
-            counts = pairs.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-            done_keys = pending.select(key) if last else counts.where(F.col("_n") >= k).select(key)
-            done_keys = checkpoint(done_keys)
-            top = top_k_per_key(pairs.join(done_keys, key, "left_semi"), key, order, k)
+            # The pairs are found once: whoever has a k-th venue among them is settled.
+            near = radius_join(pending, V, r, HAVERSINE, balanced=True)
+            ranked = checkpoint(top_k_per_key(near.select(key, "business_id", "distance_km"), key, order, k))
+            done_keys = pending.select(key) if last else ranked.where(F.col("rank") == k).select(key)
+            top = ranked.join(done_keys, key, "left_semi")
         settled_parts.append(top.select(key, "rank", "business_id", "distance_km"))
         if last:
             break
         pending = checkpoint(pending.join(done_keys, key, "left_anti"))
+        if pending.isEmpty():
+            break
     out = settled_parts[0]
     for p in settled_parts[1:]:
         out = out.unionByName(p)
@@ -339,7 +399,7 @@ def radius_to_reach(
     pending = L
     for n, group in enumerate(rounds):
         last = n == len(rounds) - 1
-        pairs = radius_join(pending, V, group[-1], HAVERSINE).select(key, "distance_km")
+        pairs = radius_join(pending, V, group[-1], HAVERSINE, balanced=True).select(key, "distance_km")
         markers = pending.select(key, F.lit(None).cast("double").alias("distance_km"))
         counts = (
             pairs.unionByName(markers)

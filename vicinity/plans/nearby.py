@@ -278,8 +278,8 @@ def category_mix_nearby(spark: SparkSession, tables_dir: str, radius_km: float =
 def radius_sweep(spark: SparkSession, tables_dir: str, radii: Sequence[float] = SWEEP_RADII) -> DataFrame:
     """Venue count and mean stars of every listing at each radius.
 
-    One join at the largest radius; each pair then counts toward every radius
-    that holds it, so the counts never decrease with the radius.
+    One join at the largest radius; each pair is read once and counts toward
+    every radius that holds it, so the counts never decrease with the radius.
     """
     p = Pipeline(spark, tables_dir)
     radii = sorted(float(r) for r in radii)
@@ -287,25 +287,19 @@ def radius_sweep(spark: SparkSession, tables_dir: str, radii: Sequence[float] =
     v = p.clean_venues.select(
         "stars", F.col("latitude").alias("v_latitude"), F.col("longitude").alias("v_longitude")
     )
-    pairs = proximity.radius_join(listings, v, radii[-1], proximity.PLANAR)
-    radius_arr = F.array(*[F.lit(r) for r in radii])
-    per_radius = pairs.select(
-        F.col("id").alias("listing_id"),
-        "stars",
-        F.explode(F.filter(radius_arr, lambda r: F.col("distance_km") <= r)).alias("radius_km"),
-        F.lit(1).alias("_hit"),
-    )
-    markers = listings.select(
-        F.col("id").alias("listing_id"),
-        F.lit(None).cast("double").alias("stars"),
-        F.explode(radius_arr).alias("radius_km"),
-        F.lit(None).cast("int").alias("_hit"),
-    )
-    return (
-        per_radius.unionByName(markers)
-        .groupBy("listing_id", "radius_km")
-        .agg(F.count("_hit").alias("venue_count"), F.avg("stars").alias("avg_stars"))
-    )
+    pairs = proximity.radius_join(listings, v, radii[-1], proximity.PLANAR, balanced=True)
+    hits = pairs.select("id", "stars", "distance_km")
+    markers = listings.select("id", F.lit(None).cast("double").alias("stars"), F.lit(None).cast("double").alias("distance_km"))
+    measures = []
+    for i, r in enumerate(radii):
+        within = F.col("distance_km") <= r
+        measures += [F.count(F.when(within, 1)).alias(f"n{i}"), F.avg(F.when(within, F.col("stars"))).alias(f"stars{i}")]
+    per_listing = hits.unionByName(markers).groupBy("id").agg(*measures)
+    per_radius = [
+        F.struct(F.lit(r).alias("radius_km"), F.col(f"n{i}").alias("venue_count"), F.col(f"stars{i}").alias("avg_stars"))
+        for i, r in enumerate(radii)
+    ]
+    return per_listing.select(F.col("id").alias("listing_id"), F.inline(F.array(*per_radius)))
 
 
 def nearest_venues(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:

@@ -51,7 +51,7 @@ def compare_prices(listings: DataFrame, radius_km: float) -> DataFrame:
         F.col("longitude").alias("v_longitude"),
         *KIND,
     )
-    pairs = radius_join(own, others, radius_km, distance_col=None, on=KIND).where("id <> other_id")
+    pairs = radius_join(own, others, radius_km, distance_col=None, on=KIND, balanced=True).where("id <> other_id")
     prices = pairs.groupBy("id", "price", "other_price").agg(F.count(F.lit(1)).alias("rows"))
     per_listing = prices.groupBy("id").agg(
         F.sum("rows").alias("comparables"),
