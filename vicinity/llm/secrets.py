@@ -30,7 +30,7 @@ KNOWN_FORMS = {
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]+", 0, 24),
 }
-#: Runs that may be random strings.
+#: Runs that may be random strings, if there is a letter in them.
 RUN = r"[A-Za-z0-9+/_=-]{20,}"
 KINDS = [*KNOWN_FORMS, "random"]
 
@@ -42,11 +42,13 @@ _HINT = (
 #: Characters of a run lie between these; a model has a number for every pair.
 _FIRST, _LAST = ord("+"), ord("z")
 _WIDTH = _LAST - _FIRST + 1
-#: Pairs with a character at which its own counts outweigh those of all.
-_LEAN = 20
+#: Share of a character's chance that does not depend on the one before.
+_ANY = 0.2
 
 #: Documents among which labelled samples are sought, about.
 SAMPLED_DOCUMENTS = 200_000
+#: Digests of each known secret that models learn from, so that few secrets are enough.
+DIGESTS = 8
 #: Natural logarithm of how much likelier a run must be as a random string.
 LEAST_RATIO = 10.0
 
@@ -57,12 +59,35 @@ def _at_least(length: int) -> Callable[[Column], Column]:
     return lambda value: F.length(value) >= length
 
 
+def _in_alphabets(value: Column) -> Column:
+    """Digests of a value in hexadecimal, mixed case, lower case and upper case."""
+
+    def written(salt: int) -> list[Column]:
+        digest = F.sha2(F.concat(value, F.lit(str(salt))), 256)
+        mixed = F.regexp_replace(F.base64(F.unhex(digest)), "=", "")
+        plain = F.regexp_replace(mixed, "[+/]", "")
+        return [digest, mixed, F.lower(plain), F.upper(plain)]
+
+    return F.array(*[text for salt in range(DIGESTS) for text in written(salt)])
+
+
+def _as_names(word: Column, following: Column) -> Column:
+    """Names such as programs and paths have, made of two words."""
+    second = F.coalesce(following, word)
+    return F.array(
+        F.concat(F.initcap(word), F.initcap(second)),
+        F.upper(F.concat_ws("_", word, second)),
+        *[F.lower(F.concat_ws(mark, word, second)) for mark in "_-/"],
+    )
+
+
 def labelled_samples(documents: DataFrame, sampled: int = SAMPLED_DOCUMENTS) -> DataFrame:
     """Strings from the texts, as ``value``, and whether they are ``secret``.
 
-    Secrets are what the known forms match; ordinary strings are the other words
-    and identifiers of the same texts.  They come from about ``sampled``
-    documents, or all if there are fewer.
+    Secrets are what the known forms match, and their digests written in letters
+    and digits of several alphabets, as most keys are digests or random bytes
+    written so.  Ordinary strings are the other words and identifiers of the same
+    texts, and names made of two of them.  They come from about ``sampled`` documents, or all if there are fewer.
     """
     some = documents.where(drawn("text", sampled, documents.count()))
     hinted = some.select(F.when(F.col("text").rlike(_HINT), F.col("text")).alias("text"))
@@ -78,6 +103,11 @@ def labelled_samples(documents: DataFrame, sampled: int = SAMPLED_DOCUMENTS) ->
     found = hinted.where("text IS NOT NULL").select(
         F.flatten(F.array(*secret)).alias("secret"), ordinary.alias("ordinary")
     )
+    written = F.flatten(F.transform("secret", _in_alphabets))
+    named = F.flatten(F.transform("ordinary", lambda w, i: _as_names(w, F.get("ordinary", i + 1))))
+    found = found.select(
+        F.concat("secret", written).alias("secret"), F.concat("ordinary", named).alias("ordinary")
+    )
     labelled = found.where("size(secret) > 0").select(
         F.explode(F.create_map(F.lit(True), "secret", F.lit(False), "ordinary")).alias(
             "secret", "values"
@@ -90,7 +120,8 @@ def train_ratios(samples: DataFrame) -> list[float]:
     """The log-likelihood ratio of every pair of characters, from ``value`` and ``secret``.
 
     The number of the pair (a, b) stands at ``(a - '+') * width + b - '+'``.
-    Other characters, nulls and strings of one character do not count.  Without
+    Other characters, nulls and strings of one character do not count, and a pair
+    in neither kind of samples says nothing.  Without
     samples of both labels all ratios are 0 and no string looks random.
     """
     pairs = (
@@ -103,10 +134,12 @@ def train_ratios(samples: DataFrame) -> list[float]:
         .count()
         .where(F.col("pair").rlike("^[+-z]{2}$"))
     )
+    seen = set()
     counts = {label: [0.0] * _WIDTH**2 for label in (True, False)}
     for row in pairs.collect():  # at most two rows for each pair of key characters
         a, b = (ord(c) - _FIRST for c in row["pair"])
         counts[row["secret"]][a * _WIDTH + b] = float(row["count"])
+        seen.add(a * _WIDTH + b)
     if not all(map(any, counts.values())):
         return [0.0] * _WIDTH**2
     chances = {}
@@ -116,10 +149,13 @@ def train_ratios(samples: DataFrame) -> list[float]:
         chances[label] = []
         for a in range(_WIDTH):
             row = pairs[a * _WIDTH : (a + 1) * _WIDTH]
-            # Rare pairs lean on how often the second character follows any other.
-            whole = sum(row) + _LEAN
-            chances[label] += [(n + _LEAN * p) / whole for n, p in zip(row, single, strict=True)]
-    return [math.log(r / o) for r, o in zip(chances[True], chances[False], strict=True)]
+            # How often the second character follows any other keeps a rare pair from deciding alone.
+            whole = max(sum(row), 1.0)
+            chances[label] += [
+                (1 - _ANY) * n / whole + _ANY * p for n, p in zip(row, single, strict=True)
+            ]
+    both = enumerate(zip(chances[True], chances[False], strict=True))
+    return [math.log(r / o) if pair in seen else 0.0 for pair, (r, o) in both]
 
 
 def _spans(kind: int, condition: str) -> str:
@@ -170,7 +206,7 @@ def find_secrets(documents: DataFrame, ratios: list[float]) -> DataFrame:
         _spans(kind, f"length(v) >= {least}")
         for kind, (_, _, least) in enumerate(KNOWN_FORMS.values())
     ]
-    random = _spans(len(known), f"{ratio} >= {LEAST_RATIO}")
+    random = _spans(len(known), f"v RLIKE '[A-Za-z]' AND {ratio} >= {LEAST_RATIO}")
     return (
         hinted.select(*others, *parts)
         .selectExpr(*_quoted(others), f"concat({', '.join(known)}) AS _known", f"{random} AS _random")
