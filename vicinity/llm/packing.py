@@ -65,7 +65,8 @@ class WordTokenizer:
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True  # their strings are ordinary text
+        #: How special tokens begin; texts with such a string go through the tokenizer whole.
+        self._marks = {t.content[:2] for t in self._tokenizer.get_added_tokens_decoder().values()}
         self._model = self._tokenizer.model
         self._character = byte_characters()
         self._known: dict[str, bytes] = {}
@@ -88,6 +89,8 @@ class WordTokenizer:
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
+        if any(mark in text for mark in self._marks):
+            return self._whole(text)
         if self._LATIN.fullmatch(text):
             return self._latin(text)
         if self._SEPARATORS.search(text):
