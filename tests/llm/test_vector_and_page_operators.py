@@ -107,3 +107,10 @@ def test_archives_give_pages_back(spark):
         assert r["record_type"] == ("revisit" if page in first else "response")
         assert page in first or bytes(r["payload"]) == payload
     assert warc_bundles.archive_pages(pages.limit(0), scratch_path(spark, "warc")).count() == 0
+
+
+def test_records_have_the_fields_that_archives_require():
+    record = warc_bundles.page_record("7", "http://a.example/", b"<p>", None, "2024-05-06T07:08:09Z")
+    headers, _, payload = warc_bundles.parse_record(record)
+    assert {"warc-type", "warc-record-id", "warc-date", "content-length"} <= set(headers)
+    assert (headers["warc-date"], payload) == ("2024-05-06T07:08:09Z", b"<p>")

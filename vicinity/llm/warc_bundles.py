@@ -17,6 +17,7 @@ import hashlib
 import struct
 import uuid
 from collections.abc import Iterator
+from datetime import datetime, timezone
 from itertools import chain
 from typing import BinaryIO
 
@@ -116,10 +117,12 @@ def record_id(page_id: str | None) -> str:
     return RECORD_ID + ("" if page_id is None else page_id)
 
 
-def page_record(page_id: str | None, url: str | None, payload: bytes, refers_to: str | None) -> bytes:
+def page_record(
+    page_id: str | None, url: str | None, payload: bytes, refers_to: str | None, date: str
+) -> bytes:
     """One WARC record: a response, or with ``refers_to`` a revisit.
 
-    A revisit keeps the HTTP headers and leaves the payload out.
+    ``date`` is when the record was made, in UTC to the second.  A revisit keeps the HTTP headers and leaves the payload out.
     """
     http = (
         "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
@@ -130,6 +133,7 @@ def page_record(page_id: str | None, url: str | None, payload: bytes, refers_to:
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
         f"WARC-Record-ID: <{record_id(page_id)}>",
+        f"WARC-Date: {date}",
         # A line break inside a URL would start a new header.
         f"WARC-Target-URI: {''.join((url or '').split())}",
         f"WARC-Payload-Digest: sha1:{payload_digest(payload)}",
@@ -204,6 +208,8 @@ def write_bundles(pages: DataFrame, folder: str) -> DataFrame:
     successful tasks only, so what a lost task left behind is never read.
     """
     ship_package(pages.sparkSession)
+    # One date for all records, so a task that runs again writes the same ones.
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first = next(batches, None)
@@ -218,7 +224,7 @@ def write_bundles(pages: DataFrame, folder: str) -> DataFrame:
                 rows = []
                 for page in batch.astype(object).where(batch.notna(), None).itertuples():
                     record = page_record(
-                        page.page_id, page.url, (page.html or "").encode(), page.refers_to
+                        page.page_id, page.url, (page.html or "").encode(), page.refers_to, date
                     )
                     frame, at = bundle.add(record)
                     rows.append((record_id(page.page_id), path, frame, at, len(record)))
