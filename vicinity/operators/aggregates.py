@@ -63,11 +63,15 @@ def fill_with_medians(
 ) -> DataFrame:
     """Replace NULLs in ``cols`` with each column's median; cols become double.
 
+    Names that ``df`` has no column for are passed over.
+
     All columns are stacked into (column, value) rows so one aggregation finds
     every median.  Only the medians (one number per column) reach the driver,
     and they go back into the plan as literals.
     """
-    cols = list(cols)
+    cols = [c for c in cols if c in df.columns]
+    if not cols:
+        return df
     stacked = df.select(
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in cols])
