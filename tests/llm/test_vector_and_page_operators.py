@@ -68,6 +68,30 @@ def test_search_matches_all_scores(vectors):
     assert {(r["query_id"], r["rank"], r["vec_id"], r["score"]) for r in found} == expected
 
 
+def test_each_length_of_vectors_links_by_itself(spark):
+    """Most vectors have three components; those with two link as well, but not with longer ones."""
+    rows = [(i, [1.0, float(i), 0.0]) for i in (1, 20, 21, 22)] + [(5, [1.0, 0.0]), (6, [1.0, 0.01])]
+    rows += [(7, [1.0, 0.0, 0.0]), (8, [])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vector_links.link_vectors(vectors).collect()}
+    assert found == {
+        1: (0, 1), 20: (2, 20), 21: (2, 20), 22: (2, 20), 5: (1, 5), 6: (1, 5), 7: (0, 7), 8: (0, 8),
+    }
+
+
+def test_search_keeps_repeated_ids_and_all_lengths(spark):
+    rows = [(20, [1.0, 0.0]), (20, [2.0, 0.0]), (1, [1.0, 1.0]), (1, [1.0, 1.0]), (2, [0.0, 1.0])]
+    rows += [(40, [1.0]), (3, [-1.0]), (60, []), (None, [1.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = sorted(tuple(r) for r in top_search.search(vectors, F.col("vec_id") % 20 == 0).collect())
+    one = 64 * 64
+    assert found == sorted(
+        [(20, 1, 20, 2 * one), (20, 2, 1, one), (20, 3, 1, one), (20, 4, 2, 0)]
+        + [(20, 1, 1, 2 * one), (20, 2, 1, 2 * one), (20, 3, 20, 2 * one), (20, 4, 2, 0)]
+        + [(40, 1, 3, -one)]
+    )
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(1, 300)] + [(1000, i) for i in range(1001, 1200)]
     links += [(5, 5), (2000, 2000), (None, 7), (1001, 1000)]

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vicinity.llm.vectors import common_length, usable
+from vicinity.llm.vectors import usable
 from vicinity.session import cut_lineage, ship_package
 
 BEST = 20
@@ -41,8 +41,7 @@ def _numbers(values: np.ndarray) -> np.ndarray:
 class Postings:
     """The postings of some vectors, a row for each term, with their score bounds."""
 
-    def __init__(self, ids: np.ndarray, values: np.ndarray) -> None:
-        self.ids = ids
+    def __init__(self, values: np.ndarray) -> None:
         self.by_term = np.ascontiguousarray(values.T)
         self._low, self._high = self.by_term.min(axis=1), self.by_term.max(axis=1)
 
@@ -90,17 +89,25 @@ class Postings:
 
 
 def best_of_shard(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, values: np.ndarray, best: int
+    query_rows: np.ndarray,
+    queries: np.ndarray,
+    rows: np.ndarray,
+    ids: np.ndarray,
+    values: np.ndarray,
+    best: int,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(query id, vector id, score) of each query's best in one shard, itself left out."""
+    """(position of the query, vector id, score) of each query's best in one shard.
+
+    A query's own row is left out.
+    """
     threshold = np.full(len(queries), -np.inf)
     kept = (np.empty(0, np.int64),) * 2 + (np.empty(0, queries.dtype),)
     for at in range(0, len(ids), STRIDE):
-        part = Postings(ids[at : at + STRIDE], values[at : at + STRIDE])
+        part = Postings(values[at : at + STRIDE])
         query, vector, score = part.candidates(queries, threshold)
-        vector = part.ids[vector]
-        other = vector != query_ids[query]
-        found = (query[other], vector[other], score[other])
+        vector = vector + at
+        other = rows[vector] != query_rows[query]
+        found = (query[other], ids[vector[other]], score[other])
         query, vector, score = (np.concatenate(x) for x in zip(kept, found, strict=True))
         order = np.lexsort([vector, -score, query])
         query, vector, score = query[order], vector[order], score[order]
@@ -110,66 +117,95 @@ def best_of_shard(
         threshold[query[last]] = np.nextafter(score[last].astype(np.float64), -np.inf)
         top = rank < best
         kept = query[top], vector[top], score[top]
-    return query_ids[kept[0]], kept[1], kept[2].astype(np.int64)
+    return kept[0], kept[1], kept[2].astype(np.int64)
 
 
-def _gather(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
+def _gather(key: tuple[int, int], rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows.sort_values("vec_id")
-    values = b"".join(np.asarray(v, np.int64).tobytes() for v in rows["terms"])
     return pd.DataFrame(
-        {"part": [key[0]], "ids": [rows["vec_id"].to_numpy("<i8").tobytes()], "terms": [values]}
+        {
+            "length": [key[0]],
+            "part": [key[1]],
+            "rows": [rows["row"].to_numpy("<i8").tobytes()],
+            "ids": [rows["vec_id"].to_numpy("<i8").tobytes()],
+            "terms": [b"".join(np.asarray(v, np.int64).tobytes() for v in rows["terms"])],
+        }
     )
 
 
-def _parts(vectors: DataFrame, rows: int, size: int) -> DataFrame:
-    """Vectors gathered into parts of about ``size`` rows, a row for each part."""
-    part = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, -(-rows // size)))).alias("part")
-    return vectors.select("vec_id", "terms", part).groupBy("part").applyInPandas(
-        _gather, "part long, ids binary, terms binary"
+def _parts(vectors: DataFrame, parts: str) -> DataFrame:
+    """Vectors of each length gathered into as many parts as the column ``parts`` says."""
+    part = F.pmod(F.xxhash64("row"), F.col(parts)).alias("part")
+    return (
+        vectors.select("length", part, "row", "vec_id", "terms")
+        .groupBy("length", "part")
+        .applyInPandas(_gather, "length int, part long, rows binary, ids binary, terms binary")
     )
 
 
 def search(embeddings: DataFrame, is_query: Column, best: int = BEST) -> DataFrame:
-    """The ``best`` highest inner products of each query among all other vectors.
+    """The ``best`` highest inner products of each query among all other rows.
 
     Returns query_id, rank from 1, vec_id and score; ties go to the smaller
-    vec_id.  Components count as ``floor(SCALE * x)``.  Vectors that are null,
-    of a length other than the table's most frequent one, or that hold null or
-    non-finite components take no part, nor do rows without an id.  Rows that
-    repeat an id count once, with the smallest of their vectors.
+    vec_id.  Components count as ``floor(SCALE * x)``.  Only vectors of one
+    length have an inner product, so each length is searched by itself.  Vectors
+    that are null, empty or hold null or non-finite components take no part, nor
+    do rows without an id.  Of rows that repeat an id each is a candidate and,
+    where asked for, a query with its own ranks; only its own row is left out.
     """
     ship_package(embeddings.sparkSession)
-    length = common_length(embeddings)
     terms = F.transform("embedding", lambda x: F.floor(x.cast("double") * F.lit(float(SCALE))))
     vectors = cut_lineage(
-        embeddings.where(F.col("vec_id").isNotNull() & usable(length))
-        .select(F.col("vec_id").cast("long"), terms.alias("terms"))
-        .groupBy("vec_id")
-        .agg(F.min("terms").alias("terms"))
+        embeddings.where(F.col("vec_id").isNotNull() & usable()).select(
+            F.monotonically_increasing_id().alias("row"),
+            F.col("vec_id").cast("long").alias("vec_id"),
+            F.size("embedding").alias("length"),
+            F.coalesce(is_query, F.lit(False)).alias("asked"),
+            terms.alias("terms"),
+        )
     )
-    asked = vectors.where(is_query)
-    total = vectors.count()
-    shards = max(1, -(-total // SHARD_VECTORS))
-    queries = _parts(asked, asked.count(), BLOCK_QUERIES).select(
-        F.col("ids").alias("query_ids"),
-        F.col("terms").alias("queries"),
-        F.explode(F.expr(f"sequence(0L, {shards - 1}L)")).alias("part"),
+    sizes = vectors.groupBy("length").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(SHARD_VECTORS)).alias("shards"),
+        F.ceil(F.count_if("asked") / F.lit(BLOCK_QUERIES)).alias("blocks"),
     )
-    met = _parts(vectors, total, SHARD_VECTORS).join(queries, "part")
+    # n different lengths take n * n / 2 components, so there are few even in a large table.
+    sized = vectors.join(F.broadcast(sizes), "length")
+    queries = (
+        _parts(sized.where("asked"), "blocks")
+        .join(F.broadcast(sizes), "length")
+        .select(
+            "length",
+            F.col("rows").alias("query_rows"),
+            F.col("ids").alias("query_ids"),
+            F.col("terms").alias("queries"),
+            F.explode(F.expr("sequence(0L, shards - 1L)")).alias("part"),
+        )
+    )
+    met = _parts(sized, "shards").join(queries, ["length", "part"])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row in batch.itertuples():
-                ids, query_ids = (np.frombuffer(x, "<i8") for x in (row.ids, row.query_ids))
-                both = np.frombuffer(row.terms + row.queries, "<i8").reshape(-1, length)
+            for met in batch.itertuples():
+                numbers = (met.rows, met.ids, met.query_rows, met.query_ids)
+                rows, ids, query_rows, query_ids = (np.frombuffer(x, "<i8") for x in numbers)
+                both = np.frombuffer(met.terms + met.queries, "<i8").reshape(-1, met.length)
                 both = _numbers(both)
-                found = best_of_shard(query_ids, both[len(ids) :], ids, both[: len(ids)], best)
-                yield pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), found, strict=True)))
-
-    merged = met.mapInPandas(run, "query_id long, vec_id long, score long")
+                query, vector, score = best_of_shard(
+                    query_rows, both[len(ids) :], rows, ids, both[: len(ids)], best
+                )
+                yield pd.DataFrame(
+                    {
+                        "query_row": query_rows[query],
+                        "query_id": query_ids[query],
+                        "vec_id": vector,
+                        "score": score,
+                    }
+                )
+
+    merged = met.mapInPandas(run, "query_row long, query_id long, vec_id long, score long")
     return merged.selectExpr(
         "query_id",
-        "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank",
+        "row_number() OVER (PARTITION BY query_row ORDER BY score DESC, vec_id) AS rank",
         "vec_id",
         "score",
     ).where(F.col("rank") <= best)

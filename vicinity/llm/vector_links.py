@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vicinity.llm.graph import components
-from vicinity.llm.vectors import common_length, usable
+from vicinity.llm.vectors import usable
 from vicinity.session import cut_lineage, ship_package
 
 COSINE = 0.95
@@ -92,17 +92,17 @@ def _unpack(vectors: pd.Series, length: int) -> np.ndarray:
     return np.frombuffer(b"".join(vectors), np.float64).reshape(-1, length)
 
 
-def count_links(members: pd.DataFrame, length: int) -> pd.DataFrame:
+def count_links(members: pd.DataFrame) -> pd.DataFrame:
     """Links within one leaf, or between two blocks of one.
 
-    ``members`` has key, weight, vector, block, and ``leaves``, all leaves of a
-    vector in order.  A link counts in the first leaf that its ends share.
+    ``members`` has key, weight, vector, length, block, and ``leaves``, all leaves
+    of a vector in order.  A link counts in the first leaf that its ends share.
     Returns key, links (the weight of all linked vectors) and hub, the smallest
     key of the group that the links form here.
     """
     leaf = members["leaf"].iat[0]
     between = members["low"].iat[0] != members["high"].iat[0]
-    vectors = _unpack(members["vector"], length)
+    vectors = _unpack(members["vector"], members["length"].iat[0])
     block = members["block"].to_numpy()
 
     near = vectors @ vectors.T >= COSINE
@@ -142,13 +142,12 @@ def link_vectors(embeddings: DataFrame) -> DataFrame:
 
     Returns a row per input row: vec_id, n_links (other rows linked directly),
     component_id (the smallest vec_id reachable over links, its own included)
-    and kept (whether that is its own).  Vectors that are null, zero, of a
-    length other than the table's most frequent one, or that hold null or
-    non-finite components link with nothing.  Equal vectors are compared once
+    and kept (whether that is its own).  Vectors that are null, empty, zero or
+    that hold null or non-finite components link with nothing, vectors of
+    different lengths not with each other.  Equal vectors are compared once
     and count as often as they occur.
     """
     ship_package(embeddings.sparkSession)
-    length = common_length(embeddings)
 
     def scale(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -165,7 +164,7 @@ def link_vectors(embeddings: DataFrame) -> DataFrame:
 
     kind = embeddings.schema["vec_id"].dataType.simpleString()
     rows = cut_lineage(
-        embeddings.select("vec_id", F.when(usable(length), F.col("embedding")).alias("embedding"))
+        embeddings.select("vec_id", F.when(usable(), F.col("embedding")).alias("embedding"))
         .mapInPandas(scale, f"vec_id {kind}, vector binary")
         .withColumn("key", F.when(F.col("vector").isNotNull(), F.xxhash64("vector")))
     )
@@ -173,35 +172,43 @@ def link_vectors(embeddings: DataFrame) -> DataFrame:
         rows.where("vector IS NOT NULL")
         .groupBy("key")
         .agg(F.count(F.lit(1)).alias("weight"), F.first("vector").alias("vector"))
+        .withColumn("length", (F.octet_length("vector") / 8).cast("int"))
     )
 
     total = distinct.count()
     share = min(1.0, FIT_VECTORS / max(1, total))
-    fitted = [r["vector"] for r in distinct.select("vector").sample(share, 1).collect()]
-    forest = grow_forest(_unpack(pd.Series(fitted, dtype=object), max(1, length)), total)
+    fitted = distinct.select("length", "vector").sample(share, 1).toArrow().to_pandas()
+    forests = {
+        length: grow_forest(_unpack(part["vector"], length), round(len(part) / share))
+        for length, part in fitted.groupby("length")
+    }
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            vectors = _unpack(batch["vector"], length)
-            found = [(leaf, rows) for tree in forest for leaf, rows in tree.place(vectors)]
-            leaf = np.concatenate([np.full(len(rows), leaf) for leaf, rows in found])
-            row = np.concatenate([rows for _, rows in found])
-            order = np.lexsort([leaf, row])
-            starts = np.searchsorted(row[order], np.arange(1, len(batch)))
-            yield batch.assign(leaves=np.split(leaf[order], starts))
+            for length, part in batch.groupby("length"):
+                vectors = _unpack(part["vector"], length)
+                # A length so rare that none was fitted has a single leaf.
+                forest = forests.get(length) or grow_forest(vectors[:0], 0)
+                found = [(leaf, rows) for tree in forest for leaf, rows in tree.place(vectors)]
+                leaf = np.concatenate([np.full(len(rows), leaf) for leaf, rows in found])
+                row = np.concatenate([rows for _, rows in found])
+                order = np.lexsort([leaf, row])
+                starts = np.searchsorted(row[order], np.arange(1, len(part)))
+                yield part.assign(leaves=np.split(leaf[order], starts))
 
     placed = cut_lineage(
         distinct.mapInPandas(
-            place, "key long, weight long, vector binary, leaves array<long>"
+            place, "key long, weight long, vector binary, length int, leaves array<long>"
         )
     )
     in_leaf = placed.withColumn("leaf", F.explode("leaves"))
-    blocks = in_leaf.groupBy("leaf").agg(
+    blocks = in_leaf.groupBy("length", "leaf").agg(
         F.ceil(F.count(F.lit(1)) / F.lit(BLOCK_VECTORS)).cast("int").alias("blocks")
     )
     block = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
     dealt = (
-        in_leaf.join(F.broadcast(blocks), "leaf")  # as many rows as the fitted trees have leaves
+        # As many rows as the fitted trees have leaves, and one for each rare length.
+        in_leaf.join(F.broadcast(blocks), ["length", "leaf"])
         .withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("low", F.least("block", "other"))
@@ -209,8 +216,8 @@ def link_vectors(embeddings: DataFrame) -> DataFrame:
         .drop("blocks", "other")
     )
     found = cut_lineage(
-        dealt.groupBy("leaf", "low", "high").applyInPandas(
-            lambda members: count_links(members, length), "key long, links long, hub long"
+        dealt.groupBy("length", "leaf", "low", "high").applyInPandas(
+            count_links, "key long, links long, hub long"
         )
     )
 

@@ -13,10 +13,11 @@ def common_length(embeddings: DataFrame, column: str = "embedding") -> int:
     return top["length"] if top else 0
 
 
-def usable(length: int, column: str = "embedding") -> Column:
-    """Whether a vector has ``length`` components, none of them null or non-finite."""
+def usable(length: int | None = None, column: str = "embedding") -> Column:
+    """Whether a vector has components, ``length`` of them if given, none null or non-finite."""
     finite = F.forall(
         column,
         lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) < F.lit(float("inf"))),
     )
-    return F.col(column).isNotNull() & (F.size(column) == length) & finite
+    sized = F.size(column) > 0 if length is None else F.size(column) == length
+    return F.col(column).isNotNull() & sized & finite
