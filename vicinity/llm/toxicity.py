@@ -3,10 +3,10 @@
 Many simple voters look at a text: lexicon voters fire when enough of its words
 begin with a stem, pattern voters on shouting, runs of exclamation marks and the
 like.  The stems are found in labelled texts.  A generative label model
-estimates how often each voter fires on toxic and on clean texts and how far
-voters repeat each other, and turns votes and given labels into a probability
-for every text.  A linear classifier learns these probabilities from which stems
-occur and at which rates, and scores all texts.
+estimates how often each voter fires on toxic and on clean texts and how voters
+go together, and turns votes into a probability for every text, labelled or not;
+a given label is one more, fallible, witness.  A linear classifier learns these
+probabilities from which stems occur and at which rates, and scores all texts.
 """
 
 from __future__ import annotations
@@ -25,11 +25,8 @@ from vicinity.session import cut_lineage, ship_package
 
 #: Labelled documents that the voters and the classifier learn from, about.
 LABELLED_DOCUMENTS = 12_000
-#: Stems looked at, the most frequent ones in toxic texts; stems that the
-#: classifier weighs; and lexicon voters.
-CANDIDATES = 20_000
-FEATURES = 300
-VOTERS = 200
+#: Documents that the label model looks for unlabelled ones in, about.
+OTHER_DOCUMENTS = 12_000
 STEM_LETTERS = range(4, 8)
 #: A stem has to be this telling: by chance less than one in e^12 would be.
 LEAST_GAIN = 12
@@ -80,46 +77,58 @@ class Stems:
 
 
 class LabelModel:
-    """How often voters fire on toxic and clean texts, how far they repeat each
-    other, and how reliable given labels are; fitted by expectation maximisation."""
+    """How often voters fire on toxic and on clean texts, how they go together, and
+    how reliable given labels are; fitted by expectation maximisation.
 
-    ROUNDS = 5
+    Votes of either kind of text have means of their own and one covariance, so
+    voters that repeat each other count little more than one of them.
+    """
+
+    ROUNDS = 3
+    #: Added to each voter's variance, for voters that hardly ever fire.
+    RIDGE = 0.003
+    #: What a text without a label counts in the estimates, against a labelled one.
+    UNLABELLED = 0.3
 
     def fit(self, votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        """The probability that each text is toxic, from its votes and its given label."""
-        votes = votes.astype(np.float32)
-        chance = np.where(labels, 0.95, 0.05)
-        silent = ~votes.any(axis=1)
+        """The probability that each text is toxic; NaN labels are unknown."""
+        votes = np.column_stack([votes, ~votes.any(axis=1)]).astype(np.float32)
+        known, toxic = ~np.isnan(labels), labels > 0
+        chance, counted = toxic.astype(float), known.astype(float)
         for _ in range(self.ROUNDS):
-            toxic, clean = chance.sum() + 1, (1 - chance).sum() + 1
-            fires = (chance @ votes + 0.5) / toxic, ((1 - chance) @ votes + 0.5) / clean
-            expected = np.column_stack([chance, 1 - chance]).astype(np.float32)
-            away = votes - expected @ np.array(fires, np.float32)
-            spread = np.sqrt((away * away).sum(axis=0) + 1e-9)
-            repeated = away.T @ away / np.outer(spread, spread)
-            # A vote counts less the more other voters repeat it.
-            weight = 1 / np.where(repeated > 0.05, repeated, 0).sum(axis=1).clip(min=1)
-            odds = votes @ (weight * np.log(fires[0] / fires[1]))
-            # Silence of all voters, and the given label, are evidence of their own.
-            for signal in (silent, labels):
-                yes = (chance @ signal + 1) / (toxic + 1), ((1 - chance) @ signal + 1) / (clean + 1)
-                yes = np.clip(yes, 0.01, 0.99)
-                ratio = np.log(yes[0] / yes[1]), np.log((1 - yes[0]) / (1 - yes[1]))
-                odds += np.where(signal, *ratio) if signal is labels else np.where(signal, ratio[0], 0)
-            chance = 1 / (1 + np.exp(-np.clip(odds + np.log(toxic / clean), -30, 30)))
+            believed = np.where(known, toxic, chance)
+            each = np.column_stack([believed * counted, (1 - believed) * counted])
+            total = each.sum(axis=0) + 1
+            fires = (each.T @ votes + 0.5) / total[:, None]
+            spread = (votes * each.sum(axis=1, keepdims=True).astype(np.float32)).T @ votes
+            spread = (spread - (fires * total[:, None]).T @ fires) / total.sum()
+            weights = np.linalg.solve(spread + self.RIDGE * np.eye(len(spread)), fires[0] - fires[1])
+            odds = votes @ weights - fires.mean(axis=0) @ weights + np.log(total[0] / total[1])
+            chance = _chance(odds)
+            # How often toxic and clean texts are labelled toxic.
+            given, sure = toxic[known], chance[known]
+            yes = (sure @ given + 1) / (sure.sum() + 2), ((1 - sure) @ given + 1) / ((1 - sure).sum() + 2)
+            yes = np.clip(yes, 0.01, 0.99)
+            odds[known] += np.where(given, *np.log([yes[0] / yes[1], (1 - yes[0]) / (1 - yes[1])]))
+            chance, counted = _chance(odds), np.where(known, 1, self.UNLABELLED)
         return chance
 
 
-def fit_linear(values: np.ndarray, chance: np.ndarray, ridge: float = 1.0) -> np.ndarray:
-    """Weights, the last one constant, of a logistic regression on probabilities."""
-    penalty = np.full(values.shape[1] + 1, ridge)
+def _chance(odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+
+
+def fit_linear(rates: np.ndarray, chance: np.ndarray, ridge: float = 1.0) -> np.ndarray:
+    """Weights, the last one constant, of a logistic regression of probabilities on stems."""
+    penalty = np.full(2 * rates.shape[1] + 1, ridge)
     penalty[-1] = 1e-6
     weights = np.zeros(len(penalty))
     for _ in range(12):
         slope, curve = penalty * weights, np.diag(penalty)
-        for at in range(0, len(values), 1024):  # copies of a few rows, not of all
-            part = np.column_stack([values[at : at + 1024], np.ones(len(values[at : at + 1024]))])
-            now = 1 / (1 + np.exp(-np.clip(part @ weights, -30, 30)))
+        for at in range(0, len(rates), 1024):  # copies of a few rows, not of all
+            part = ToxicityModel.features(rates[at : at + 1024])
+            part = np.column_stack([part, np.ones(len(part))])
+            now = _chance(part @ weights)
             slope += part.T @ (now - chance[at : at + 1024])
             curve += (part * (now * (1 - now) + 1e-6)[:, None]).T @ part
         weights -= np.linalg.solve(curve, slope)
@@ -149,11 +158,11 @@ class ToxicityModel:
             if found:
                 scale = self.SCALE / (words + MORE_WORDS)
                 odds[i] += sum(self._occurs[s] + self._rate[s] * n * scale for s, n in found.items())
-        return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+        return _chance(odds)
 
 
 def _toxic_stems(sample: DataFrame, toxic: int) -> list[str]:
-    """The stems that most toxic texts have, at most ``CANDIDATES``."""
+    """The stems that at least one in 200 toxic texts has."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: Counter[str] = Counter()
@@ -167,11 +176,11 @@ def _toxic_stems(sample: DataFrame, toxic: int) -> list[str]:
 
     counted = sample.where("toxic").select("text").mapInPandas(run, "stem string, n long")
     stems = counted.groupBy("stem").agg(F.sum("n").alias("n")).where(F.col("n") >= max(3, toxic / 200))
-    return [r["stem"] for r in stems.orderBy(F.desc("n"), "stem").limit(CANDIDATES).collect()]
+    return [r["stem"] for r in stems.orderBy("stem").collect()]
 
 
 def _choose_stems(sample: DataFrame, candidates: list[str]) -> list[tuple[str, float]]:
-    """The ``FEATURES`` stems that tell toxic from clean texts best, each with its best rate."""
+    """The stems that tell toxic from clean texts, each with its best rate."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         stems = Stems(candidates)
@@ -210,28 +219,40 @@ def _choose_stems(sample: DataFrame, candidates: list[str]) -> list[tuple[str, f
     best = best.drop_duplicates("stem")
     # Of stems that continue each other and fire alike, one is enough.
     best["family"] = [candidates[s][: STEM_LETTERS[0]] for s in best["stem"]]
-    best = best.drop_duplicates(["family", "toxic", "clean"]).head(FEATURES)
+    best = best.drop_duplicates(["family", "toxic", "clean"])
     return [(candidates[s], RATES[r]) for s, r in zip(best["stem"], best["level"], strict=True)]
 
 
+def _learning_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Columns text and toxic of labelled documents and of some without a label (null)."""
+    given = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
+    given = given.agg((F.max("toxic") > 0).alias("toxic"))
+    chosen = given.where(drawn("doc_id", LABELLED_DOCUMENTS, given.count()))
+    texts = documents.where("doc_id IS NOT NULL").select("doc_id", "text")
+    others = texts.where(drawn("doc_id", OTHER_DOCUMENTS, texts.count())).join(
+        given, "doc_id", "left_anti"
+    )
+    both = texts.join(F.broadcast(chosen), "doc_id").unionByName(others, allowMissingColumns=True)
+    return cut_lineage(both.select("text", "toxic"))
+
+
 def train_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn from labelled documents: ``labels`` has doc_id and toxic (1, 0 or null).
+    """Learn from ``documents``; ``labels`` has doc_id and toxic (1, 0 or null).
 
-    About ``LABELLED_DOCUMENTS`` are drawn if there are more.  An id with several
-    labels is toxic if one of them says so.  Without labels of both kinds every
-    score is the share of toxic ones, or 0 without any.
+    About ``LABELLED_DOCUMENTS`` are drawn if more have labels, and unlabelled ones
+    from about ``OTHER_DOCUMENTS``.  An id with several labels is toxic if one of
+    them says so.  Without labels of both kinds every score is the share of toxic
+    ones, or 0 without any.
     """
     ship_package(documents.sparkSession)
-    given = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
-    given = given.agg((F.max("toxic") > 0).alias("toxic"))
-    chosen = given.where(drawn("doc_id", LABELLED_DOCUMENTS, given.count()))
-    sample = cut_lineage(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
-    toxic, every = sample.agg(F.expr("count_if(toxic)"), F.count(F.lit(1))).first()
+    sample = _learning_texts(documents, labels)
+    labelled = sample.where("toxic IS NOT NULL")
+    toxic, every = labelled.agg(F.expr("count_if(toxic)"), F.count(F.lit(1))).first()
     if toxic in (0, every):
         chance = min(max(toxic / max(1, every), 1e-9), 1 - 1e-9)
         return ToxicityModel([], np.array([np.log(chance / (1 - chance))]))
 
-    chosen = _choose_stems(sample, _toxic_stems(sample, toxic))
+    chosen = _choose_stems(labelled, _toxic_stems(labelled, toxic))
     stems = [stem for stem, _ in chosen]
     least = np.array([max(rate, 1e-9) for _, rate in chosen])
     patterns = [re.compile(pattern) for pattern in PATTERN_VOTERS.values()]
@@ -249,17 +270,12 @@ def train_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
                 }
             )
 
-    seen = (
-        sample.select("text", "toxic")
-        .mapInPandas(look, "toxic boolean, rates binary, patterns binary")
-        .toArrow()
-        .to_pandas()
-    )
+    seen = sample.mapInPandas(look, "toxic boolean, rates binary, patterns binary").toArrow().to_pandas()
     rates = np.frombuffer(b"".join(seen["rates"]), np.float32).reshape(len(seen), len(stems))
     fired = np.frombuffer(b"".join(seen["patterns"]), bool).reshape(len(seen), len(patterns))
-    votes = np.column_stack([(rates >= least)[:, :VOTERS], fired])
-    chance = LabelModel().fit(votes, seen["toxic"].to_numpy(bool))
-    return ToxicityModel(stems, fit_linear(ToxicityModel.features(rates), chance))
+    votes = np.column_stack([rates >= least, fired])
+    chance = LabelModel().fit(votes, seen["toxic"].astype(float).to_numpy())
+    return ToxicityModel(stems, fit_linear(rates, chance))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -279,8 +295,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """A model trained on the labels of documents that are not held out."""
-    return train_model(documents, labels.where(~held_out()))
+    """A model trained on documents that are not held out."""
+    return train_model(documents.where(~held_out()), labels.where(~held_out()))
 
 
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
