@@ -27,6 +27,9 @@ from vicinity.session import cut_lineage, ship_package
 LABELLED_DOCUMENTS = 12_000
 #: Documents that the label model looks for unlabelled ones in, about.
 OTHER_DOCUMENTS = 12_000
+#: Stems that vote and that the classifier weighs, at most: those with most evidence.
+#: The time to fit them grows with the square of their number.
+FEATURES = 300
 STEM_LETTERS = range(4, 8)
 #: A stem has to be this telling: by chance less than one in e^12 would be.
 LEAST_GAIN = 12
@@ -180,7 +183,7 @@ def _toxic_stems(sample: DataFrame, toxic: int) -> list[str]:
 
 
 def _choose_stems(sample: DataFrame, candidates: list[str]) -> list[tuple[str, float]]:
-    """The stems that tell toxic from clean texts, each with its best rate."""
+    """The ``FEATURES`` stems that tell toxic from clean texts best, each with its best rate."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         stems = Stems(candidates)
@@ -219,7 +222,7 @@ def _choose_stems(sample: DataFrame, candidates: list[str]) -> list[tuple[str, f
     best = best.drop_duplicates("stem")
     # Of stems that continue each other and fire alike, one is enough.
     best["family"] = [candidates[s][: STEM_LETTERS[0]] for s in best["stem"]]
-    best = best.drop_duplicates(["family", "toxic", "clean"])
+    best = best.drop_duplicates(["family", "toxic", "clean"]).head(FEATURES)
     return [(candidates[s], RATES[r]) for s, r in zip(best["stem"], best["level"], strict=True)]
 
 
