@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from frames import data_dir
-from vicinity.plans import build
+from vicinity.plans import build, exports
 from vicinity.session import scratch_path
 from vicinity.sources import text_files
 from vicinity.sources.tables import read_table
@@ -38,6 +38,16 @@ def test_types_keep_every_value_as_written(spark):
     assert sorted(map(repr, back.collect())) == sorted(map(repr, text.collect()))
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_venues_from_json_lines_equal_those_from_the_table(spark, scale):
+    folder, lines = data_dir(scale), scratch_path(spark, "json")
+    text_files.write_json_lines(read_table(spark, folder, "venues_raw"), lines)
+    found = exports.write_clean_venues(spark, folder, venues_json=lines)
+    expected = exports.write_clean_venues(spark, folder)
+    assert found.schema == expected.schema and not expected.isEmpty()
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
+
+
 def load(spark, listings, venues):
     csv, lines = scratch_path(spark, "csv"), scratch_path(spark, "json")
     text_files.write_csv(listings, csv)
