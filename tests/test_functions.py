@@ -231,3 +231,21 @@ def test_nearest_k_matches_brute_force_for_far_listings(spark):
     for i, la, lo in listings:
         ranked = sorted(venues, key=lambda v: (_haversine(la, lo, v[1], v[2]), v[0]))[:k]
         assert [b for _, b in sorted(got[i])] == [v[0] for v in ranked], i
+
+
+def test_nearest_k_measures_few_venues_where_they_are_dense(spark, monkeypatch):
+    rnd = random.Random(6)
+    at = lambda: (30.0 + rnd.uniform(0, 0.008), -90.0 + rnd.uniform(0, 0.008))
+    L = spark.createDataFrame([(i, *at()) for i in range(40)], "id long, latitude double, longitude double")
+    V = spark.createDataFrame(
+        [(f"v{j:04d}", *at()) for j in range(2000)], "business_id string, latitude double, longitude double"
+    )
+    measured, ranked = [], proximity.top_k_per_key
+
+    def counted(df, *args):
+        measured.append(df.count())
+        return ranked(df, *args)
+
+    monkeypatch.setattr(proximity, "top_k_per_key", counted)
+    assert proximity.nearest_k(L, V, 3).count() == 120
+    assert sum(measured) < 40 * 2000 / 10
