@@ -66,3 +66,10 @@ def test_radius_join_equals_filtered_cross_join(spark, centre, offsets, radius,
     R = spark.createDataFrame(right, "business_id string, v_latitude double, v_longitude double")
     got = {(r["id"], r["business_id"]) for r in proximity.radius_join(L, R, radius, metric).collect()}
     assert got == _brute_pairs(left, right, radius, metric)
+
+
+def test_distance_measures_are_compared_without_dealing_out_pairs(spark, tiny):
+    from vicinity.plans import nearby
+
+    plan = nearby.planar_vs_haversine(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join Inner") == 1 and "Aggregate" not in plan

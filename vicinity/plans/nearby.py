@@ -6,6 +6,7 @@ aggregate straight after it, so pair tables never outgrow one stage.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from vicinity import session
+from vicinity.functions import geo
 from vicinity.operators import proximity
 from vicinity.plans.pipeline import (
     SQL_CLEAN_LISTINGS,
@@ -322,20 +324,20 @@ def radius_to_reach_k(
 def planar_vs_haversine(spark: SparkSession, tables_dir: str, radius_km: float = 1.0) -> DataFrame:
     """Pairs within the radius by either measure, with both distances.
 
-    The planar measure overstates east-west distance (degrees of longitude
-    shrink with latitude), so the haversine ball does not contain the planar
-    one.  Candidates come from the union of a great-circle join and a planar
-    join; each pair is kept once.
+    A planar distance of 100 km is a degree, about 111 km along a meridian and
+    less in any other direction.  So one great-circle join with that margin finds
+    the pairs of both measures, each of them once.
     """
     p = Pipeline(spark, tables_dir)
-    listings = p.clean_listings.select(F.col("id").alias("listing_id"), "latitude", "longitude")
-    v = p.clean_venues.select(
-        "business_id", F.col("latitude").alias("v_latitude"), F.col("longitude").alias("v_longitude")
+    listings = p.maybe_cut(p.clean_listings.select(F.col("id").alias("listing_id"), "latitude", "longitude"))
+    v = p.maybe_cut(
+        p.clean_venues.select(
+            "business_id", F.col("latitude").alias("v_latitude"), F.col("longitude").alias("v_longitude")
+        )
     )
-    by_arc = proximity.radius_join(listings, v, radius_km, proximity.HAVERSINE)
-    by_plane = proximity.radius_join(listings, v, radius_km, proximity.PLANAR)
-    cols = ["listing_id", "business_id", "latitude", "longitude", "v_latitude", "v_longitude"]
-    pairs = by_arc.select(*cols).unionByName(by_plane.select(*cols)).dropDuplicates(["listing_id", "business_id"])
+    degree_km = math.radians(geo.EARTH_RADIUS_KM)
+    reach = radius_km * max(1.0, degree_km / geo.PLANAR_KM_PER_DEGREE) * (1 + 1e-6)
+    pairs = proximity.radius_join(listings, v, reach, distance_col=None, balanced=True)
     planar = proximity.distance(proximity.PLANAR, "latitude", "longitude", "v_latitude", "v_longitude")
     arc = proximity.distance(proximity.HAVERSINE, "latitude", "longitude", "v_latitude", "v_longitude")
     return pairs.select(
@@ -343,7 +345,7 @@ def planar_vs_haversine(spark: SparkSession, tables_dir: str, radius_km: float =
         "business_id",
         planar.alias("planar_km"),
         arc.alias("haversine_km"),
-    ).select(
+    ).where((F.col("planar_km") <= radius_km) | (F.col("haversine_km") <= radius_km)).select(
         "listing_id",
         "business_id",
         "planar_km",
