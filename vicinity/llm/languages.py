@@ -20,15 +20,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vicinity.llm.samples import drawn, held_out
+from vicinity.llm.samples import held_out
 from vicinity.session import cut_lineage, ship_package
 
 UNKNOWN = "und"
 ORDER = 4
-#: Documents on which confidence is calibrated, about.
-CALIBRATION_DOCUMENTS = 4_000
-#: Documents of each language on which its tolerance is calibrated, at least about.
-CALIBRATION_OF_EACH = 200
+#: How fast confidence may rise with the lead over other languages.
+SLOPES = np.geomspace(0.01, 10, 61)
 #: Characters whose sequences a task holds at a time, but for a longer text.
 GATHERED = 1 << 20
 #: Deviations by which the cross-entropy of a text may exceed the limit, as short
@@ -224,31 +222,19 @@ class LanguageModels:
             share /= share.sum()
             self.limit[i] = -(share * np.log(share)).sum()
 
-    def calibrate(
-        self, lang: np.ndarray, bits: np.ndarray, sizes: np.ndarray, usual: np.ndarray
-    ) -> None:
-        """Learn deviations from the cross-entropies of labelled texts.
+    def calibrate(self, away: dict[str, float], losses: list[float | None]) -> None:
+        """Set deviations and confidence by what labelled texts show.
 
-        Confidence is learned from the ``usual`` ones, which hold each language as
-        often as it occurs.
+        ``away`` has the median deviation of a character in each language, and
+        ``losses`` the mean log loss with each of ``SLOPES``, None if nothing is known.
         """
-        own = bits[np.arange(len(lang)), lang]
-        for i in np.unique(lang):
-            mine, weights = own[lang == i], sizes[lang == i]
-            away = np.abs(mine - np.average(mine, weights=weights)) * np.sqrt(weights)
-            self.deviation[i] = 1.5 * np.median(away)
+        for i, lang in enumerate(self.languages):
+            self.deviation[i] = 1.5 * away.get(lang, 0.0)
         varied = self.deviation > 0
         if varied.any():  # a single text says nothing about how texts vary
             self.deviation[~varied] = np.median(self.deviation[varied])
-        lang, bits, own, sizes = lang[usual], bits[usual], own[usual], sizes[usual]
-        if len(self.languages) < 2 or not len(lang):
-            return
-        others = bits.copy()
-        others[np.arange(len(lang)), lang] = np.inf
-        lead = (others.min(axis=1) - own) * np.sqrt(sizes)
-        slopes = np.geomspace(0.01, 10, 61)
-        loss = [np.logaddexp(0, -s * lead).mean() + 1e-3 * s for s in slopes]
-        self.slope = float(slopes[int(np.argmin(loss))])
+        if None not in losses:
+            self.slope = float(SLOPES[int(np.argmin(np.array(losses) + 1e-3 * SLOPES))])
 
     def predict(self, texts: list[str | None]) -> pd.DataFrame:
         """The columns of ``PREDICTION_SCHEMA`` for each text.
@@ -325,36 +311,40 @@ def train_models(texts: DataFrame) -> LanguageModels:
 
 
 def calibrate_models(models: LanguageModels, texts: DataFrame) -> None:
-    """Calibrate on about ``CALIBRATION_DOCUMENTS`` of ``texts``, and more of rare languages."""
-    labelled = texts.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    totals = cut_lineage(labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("_own")))
-    every = totals.agg(F.sum("_own")).first()[0] or 0
-    sample = (
-        labelled.join(F.broadcast(totals), "lang")  # a row for each language
-        .withColumn("usual", drawn("text", CALIBRATION_DOCUMENTS, every))
-        .where(F.col("usual") | drawn("text", CALIBRATION_OF_EACH, F.col("_own")))
-        .select("lang", "text", "usual")
-    )
-    of = {lang: i for i, lang in enumerate(models.languages)}
+    """Calibrate on all ``texts`` with a language; a row for each language reaches the driver."""
+    if not models.languages:
+        return
+    ship_package(texts.sparkSession)
+    shared = texts.sparkSession.sparkContext.broadcast(models)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        of = {lang: i for i, lang in enumerate(shared.value.languages)}
         for batch in batches:
-            bits, sizes = models.cross_entropy(list(batch["text"]))
-            yield pd.DataFrame(
-                {
-                    "lang": batch["lang"].map(of),
-                    "size": sizes,
-                    "bits": list(bits),
-                    "usual": batch["usual"],
-                }
-            )
+            bits, sizes = shared.value.cross_entropy(list(batch["text"]))
+            at = np.arange(len(batch)), batch["lang"].map(of).to_numpy(np.int64)
+            own = bits[at]
+            bits[at] = np.inf
+            lead = (bits.min(axis=1) - own) * np.sqrt(sizes)
+            yield pd.DataFrame({"lang": batch["lang"], "size": sizes, "own": own, "lead": lead})
 
-    schema = "lang int, size long, bits array<double>, usual boolean"
-    found = sample.mapInPandas(run, schema).where("size > 0")
-    rows = found.toArrow().to_pandas()
-    bits = np.array(rows["bits"].tolist(), float).reshape(len(rows), len(of))
-    usual = rows["usual"].to_numpy(bool)
-    models.calibrate(rows["lang"].to_numpy(np.int64), bits, rows["size"].to_numpy(), usual)
+    labelled = texts.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
+    measured = labelled.mapInPandas(run, "lang string, size long, own double, lead double")
+    measured = cut_lineage(measured.where("size > 0"))
+    means = measured.groupBy("lang").agg((F.sum(F.col("own") * F.col("size")) / F.sum("size")).alias("mean"))
+    away = F.abs(F.col("own") - F.col("mean")) * F.sqrt("size")
+    medians = (
+        measured.join(F.broadcast(means), "lang")  # a row for each language
+        .groupBy("lang")
+        .agg(F.percentile_approx(away, 0.5).alias("away"))
+    )
+    # log(1 + exp(-x)), which does not overflow in this form.
+    losses = [
+        F.avg(F.greatest(-x, F.lit(0.0)) + F.log1p(F.exp(-F.abs(x)))) for x in (F.col("lead") * float(s) for s in SLOPES)
+    ]
+    compared = measured.where(F.col("lead") < F.lit(np.inf))  # with one language there is no lead
+    models.calibrate(
+        {r["lang"]: r["away"] for r in medians.collect()}, compared.agg(F.array(*losses).alias("losses")).first()["losses"]
+    )
 
 
 def identify(documents: DataFrame, models: LanguageModels) -> DataFrame:
