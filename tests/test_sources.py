@@ -97,6 +97,14 @@ def test_single_file_export_has_one_header(spark):
     assert text.count("id,name,day,at,x,n") == 1 and text.startswith("id,name,day,at,x,n")
 
 
+def test_large_tables_are_written_as_many_files(spark, monkeypatch):
+    monkeypatch.setattr(text_files, "FILE_FIELDS", 200)
+    path = os.path.join(scratch(), "many")
+    text_files.write_csv(spark.range(1000).selectExpr("id", "'a\nb' AS name").coalesce(1), path)
+    assert len(glob.glob(os.path.join(path, "part-*"))) == 10
+    assert text_files.read_csv(spark, path).where("name = 'a\nb'").select("id").distinct().count() == 1000
+
+
 def test_json_lines_round_trip_keeps_nested_nulls(spark):
     schema = T.StructType(
         [
