@@ -73,3 +73,20 @@ def test_names_lead_to_whole_tables_only(spark):
     # Another layout takes over the name as well.
     text_files.save_tables(spark, {"venues": spark.range(2)}, scratch_path(spark, "tables"))
     assert spark.table("venues").count() == 2
+
+
+def test_checks_of_types_do_not_grow_with_the_columns(spark, monkeypatch):
+    rows = [("7", "99999999999", "1.5", "1e5", "true", "True", "2024-02-29", "2024-02-30", "007", None, "-Infinity", "")]
+    text = spark.createDataFrame(rows, ", ".join(f"c{i} string" for i in range(12)))
+    tried, from_text = [], text_files._from_text
+
+    def counted(value, kind):
+        tried.append(kind)
+        return from_text(value, kind)
+
+    monkeypatch.setattr(text_files, "_from_text", counted)
+    kinds = [kind for _, kind in text_files.work_out_types(text).dtypes]
+    assert kinds == [
+        "int", "bigint", "double", "string", "boolean", "string", "date", "string", "string", "string", "double", "string"
+    ]
+    assert len(tried) <= len(text_files.WORKED_OUT) + 12

@@ -102,6 +102,18 @@ def _read_csv_text(spark: SparkSession, path: str) -> DataFrame:
 WORKED_OUT = ("int", "bigint", "double", "boolean", "date", "timestamp")
 
 
+#: How values of each type look as text if they are written as Spark writes them.  Trying
+#: other text costs an exception for each value.
+_LOOKS = {
+    "int": r"^-?\d{1,10}$",
+    "bigint": r"^-?\d{1,19}$",
+    "double": r"^(-?\d+\.|-?Infinity$|NaN$)",
+    "boolean": r"^(true|false)$",
+    "date": r"^[+-]?\d{4,}-\d\d-\d\d$",
+    "timestamp": r"^[+-]?\d{4,}-\d\d-\d\dT",
+}
+
+
 def _from_text(text: Column, kind: str) -> Column:
     if kind == "timestamp":
         return F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT))
@@ -115,17 +127,19 @@ def work_out_types(text: DataFrame) -> DataFrame:
     ``007`` and ``1.50`` stay text.  One pass checks all columns and types.  A
     column without any value stays text.
     """
-    checks = []
-    for name in text.columns:
-        value = F.col(f"`{name}`")
-        for kind in WORKED_OUT:
-            back = _from_text(value, kind)
-            back = F.date_format(back, TIMESTAMP_FORMAT) if kind == "timestamp" else back.cast("string")
-            checks.append(F.bool_and(F.when(value.isNotNull(), back.eqNullSafe(value))))
-    fits = iter(text.agg(F.array(*checks).alias("fits")).first()["fits"] if checks else [])
+    if not text.columns:
+        return text
+    # A row for each value: one short set of checks instead of one for each column.
+    values = text.select(F.posexplode(F.array(*[F.col(f"`{name}`") for name in text.columns])).alias("at", "value"))
+    value, checks = F.col("value"), []
+    for kind in WORKED_OUT:
+        back = _from_text(value, kind)
+        back = F.date_format(back, TIMESTAMP_FORMAT) if kind == "timestamp" else back.cast("string")
+        checks.append(F.bool_and(F.when(value.rlike(_LOOKS[kind]), back).eqNullSafe(value)).alias(kind))
+    fits = {r["at"]: r for r in values.where("value IS NOT NULL").groupBy("at").agg(*checks).collect()}
     cols = []
-    for name in text.columns:
-        kinds = [kind for kind in WORKED_OUT if next(fits)]
+    for at, name in enumerate(text.columns):
+        kinds = [kind for kind in WORKED_OUT if at in fits and fits[at][kind]]
         value = F.col(f"`{name}`")
         cols.append((_from_text(value, kinds[0]) if kinds else value).alias(name))
     return text.select(*cols)
