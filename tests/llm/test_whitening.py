@@ -79,3 +79,10 @@ def test_lengths_are_whitened_apart(spark):
 def test_a_far_vector_hides_other_directions(spark):
     rows = whitening.whiten_embeddings(table(spark, [[1e300, 0.0], [0.0, 0.5], [0.0, -0.5]])).collect()
     assert Counter(r["component"] for r in rows) == {1: 3}
+
+
+def test_passes_have_few_tasks_however_many_partitions_there_are(spark):
+    rows = table(spark, np.random.default_rng(5).standard_normal((300, 3)).tolist()).repartition(40)
+    blocks = whitening.distinct_blocks(whitening.whole_vectors(rows).repartition(40), 3)
+    assert blocks.rdd.getNumPartitions() == 1
+    assert blocks.agg({"count": "sum"}).first()[0] == 300

@@ -33,6 +33,8 @@ FARTHEST = float(2**53)
 COMPONENTS = 16
 #: Rows that a task multiplies at a time.
 BLOCK_ROWS = 4096
+#: Bytes of vectors for which a task is worth its start, and that it gets at most, about.
+LEAST_BYTES, MOST_BYTES = 1 << 20, 1 << 26
 #: Lengths below this share of the greatest are rounding.
 NOTHING = 1e-12
 #: The least deviation of a component, as a share of the greatest.
@@ -160,16 +162,27 @@ def bidiagonalise(
     return np.array(right).T, b
 
 
-def fit_whitening(whole: DataFrame, size: int, components: int = COMPONENTS) -> Whitening | None:
-    """Fit on each distinct vector ``x`` of ``size`` whole numbers; None if there is none.
+def distinct_blocks(whole: DataFrame, size: int) -> DataFrame:
+    """Each distinct vector ``x`` of ``size`` whole numbers once, in blocks for many passes.
 
-    Directions in which the vectors do not differ, or less than a millionth as
-    much as in the widest one, are left out, so there can be fewer components
-    than asked for.
+    The number of tasks of a pass follows from the size of the vectors, not from the
+    shuffle that found the distinct ones.
     """
     ship_package(whole.sparkSession)
     distinct = whole.select("x").distinct()
     blocks = cut_lineage(distinct.mapInPandas(_to_blocks, "count long, data binary"))
+    held = (blocks.agg(F.sum("count")).first()[0] or 0) * size * 8
+    cores = whole.sparkSession.sparkContext.defaultParallelism
+    return blocks.coalesce(max(min(cores, held // LEAST_BYTES), held // MOST_BYTES, 1))
+
+
+def fit_whitening(blocks: DataFrame, size: int, components: int = COMPONENTS) -> Whitening | None:
+    """Fit on the ``distinct_blocks`` of vectors of ``size`` whole numbers; None if there is none.
+
+    Directions in which the vectors do not differ, or less than a millionth as
+    much as in the widest one, are left out, so there can be fewer components
+    than asked for.
+    """
     count = blocks.agg(F.sum("count")).first()[0]
     if not count:
         return None
@@ -235,10 +248,9 @@ def whiten(whole: DataFrame, fit: Whitening) -> DataFrame:
     )
 
 
-def identity_error(whole: DataFrame, fit: Whitening) -> float:
+def identity_error(blocks: DataFrame, fit: Whitening) -> float:
     """How far the covariance of the distinct whitened vectors is from the identity, at most."""
     size, wide = len(fit.sums), len(fit.components)
-    blocks = whole.select("x").distinct().mapInPandas(_to_blocks, "count long, data binary")
     means = np.sum(_over_blocks(blocks, size, lambda x: _project(x, fit).sum(axis=0)), axis=0) / fit.count
 
     def products(x: np.ndarray) -> np.ndarray:
@@ -261,7 +273,8 @@ def whiten_embeddings(embeddings: DataFrame, components: int = COMPONENTS) -> Da
     results = []
     for (size,) in sorted(whole.where("size(x) > 0").select(F.size("x")).distinct().collect()):
         alike = whole.where(F.size("x") == size)
-        fit = fit_whitening(alike, size, components)
+        blocks = distinct_blocks(alike, size)
+        fit = fit_whitening(blocks, size, components)
         if not len(fit.components):
             continue
         explained = F.array(*[F.lit(float(v / fit.total)) for v in fit.variances])
@@ -275,7 +288,7 @@ def whiten_embeddings(embeddings: DataFrame, components: int = COMPONENTS) -> Da
                 "deviation",
                 "whitened",
                 explained[F.col("at")].alias("explained"),
-                F.lit(identity_error(alike, fit)).alias("identity_error"),
+                F.lit(identity_error(blocks, fit)).alias("identity_error"),
             )
         )
     if not results:
