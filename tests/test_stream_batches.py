@@ -33,3 +33,12 @@ def test_a_batch_takes_a_delivery(spark, tiny, feed, name, folder):
     getattr(jobs, name)(spark, feed, *tables, root, files_per_batch=3)
     batches = os.listdir(os.path.join(local_path(root), "_checkpoints", folder, "sources", "0"))
     assert sorted(b for b in batches if b.isdigit()) == ["0", "1"]
+
+
+@pytest.mark.parametrize("name", ["price_drops"])
+def test_state_is_kept_in_as_few_parts_as_asked_for(spark, feed, name):
+    root, usual = scratch_path(spark, "streams"), spark.conf.get("spark.sql.shuffle.partitions")
+    getattr(jobs, f"stream_{name}")(spark, feed, root, files_per_batch=3, partitions=2)
+    parts = os.listdir(os.path.join(local_path(root), "_checkpoints", name, "state", "0"))
+    assert sorted(p for p in parts if p.isdigit()) == ["0", "1"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
