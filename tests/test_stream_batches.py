@@ -35,7 +35,7 @@ def test_a_batch_takes_a_delivery(spark, tiny, feed, name, folder):
     assert sorted(b for b in batches if b.isdigit()) == ["0", "1"]
 
 
-@pytest.mark.parametrize("name", ["price_drops"])
+@pytest.mark.parametrize("name", ["price_drops", "scrape_counts"])
 def test_state_is_kept_in_as_few_parts_as_asked_for(spark, feed, name):
     root, usual = scratch_path(spark, "streams"), spark.conf.get("spark.sql.shuffle.partitions")
     getattr(jobs, f"stream_{name}")(spark, feed, root, files_per_batch=3, partitions=2)
