@@ -1,5 +1,6 @@
 """Deliveries of several files are taken as a whole, so that batches don't grow with the files."""
 
+import glob
 import os
 
 import pytest
@@ -42,3 +43,10 @@ def test_state_is_kept_in_as_few_parts_as_asked_for(spark, feed, name):
     parts = os.listdir(os.path.join(local_path(root), "_checkpoints", name, "state", "0"))
     assert sorted(p for p in parts if p.isdigit()) == ["0", "1"]
     assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
+def test_batches_are_written_in_as_few_files_as_asked_for(spark, tiny, feed):
+    root = scratch_path(spark, "streams")
+    jobs.stream_nearby_features(spark, feed, tiny, root, files_per_batch=3, partitions=2)
+    for batch in glob.glob(os.path.join(local_path(root), "nearby_features/runs/log/batch-*/*")):
+        assert 1 <= len(glob.glob(f"{batch}/part-*")) <= 2
