@@ -365,15 +365,14 @@ def identify(documents: DataFrame, models: LanguageModels) -> DataFrame:
 
 
 def learn_languages(documents: DataFrame) -> LanguageModels:
-    """Models trained and calibrated on all documents that are not held out."""
-    learned = documents.where(~held_out())
-    models = train_models(learned)
-    calibrate_models(models, learned)
+    """Models trained and calibrated on all ``documents``."""
+    models = train_models(documents)
+    calibrate_models(models, documents)
     return models
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """The language of every row of ``documents``, learned from those not held out."""
     documents = spark.read.parquet(f"{tables}/documents.parquet")
-    found = identify(documents.select("doc_id", "text"), learn_languages(documents))
+    found = identify(documents.select("doc_id", "text"), learn_languages(documents.where(~held_out())))
     return found.select("doc_id", held_out().alias("held_out"), "language.*")
