@@ -1,6 +1,7 @@
 """Correlations, fixed effects, histories and indices, on the test tables and on small made-up rows."""
 
 import datetime
+import itertools
 
 import numpy as np
 import pytest
@@ -74,6 +75,15 @@ def check_fit(rows, y, xs, groups, names):
         assert row["p_value"] == pytest.approx(stats.t_two_sided_p(estimate / error, free), rel=1e-5)
 
 
+def test_unrelated_ranks_give_exactly_zero(spark):
+    places = range(-3, 4)
+    unrelated = [p for p in itertools.permutations(places) if sum(a * b for a, b in zip(places, p)) == 0][:40]
+    rows = [(f"g{i}", float(a), float(b)) for i, p in enumerate(unrelated) for a, b in zip(places, p)]
+    frame = spark.createDataFrame(rows, "area string, y double, x double")
+    found = effects.correlate(frame, "y", ("x",), "area").where("area IS NOT NULL").collect()
+    assert len(found) == 40 and {r["spearman"] for r in found} == {0.0}
+
+
 def test_fixed_effects_of_all_markets(spark):
     folder = data_dir("sf0.01")
     rows = effects.neighbourhood_fixed_effects(spark, folder).collect()

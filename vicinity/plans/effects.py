@@ -56,8 +56,9 @@ def correlate(frame: DataFrame, y: str, xs: tuple[str, ...], by: str) -> DataFra
     def ranked(value: str) -> DataFrame:
         counts = points.groupBy("group", "measure", value).agg(F.sum("rows").alias("rows"))
         ranks = mean_ranks(counts, ["group", "measure"], value)
-        # From the middle and as a share of the group, so that squares stay small.
-        place = (F.col("rank") - (F.col("total") + 1) / 2) / F.col("total")
+        # Twice the distance from the middle is a whole number, so sums are exact in any order
+        # and unrelated ranks give 0.
+        place = 2 * F.col("rank") - F.col("total") - 1
         return ranks.select("group", "measure", value, place.alias(f"{value}_place"))
 
     placed = points.join(ranked("x"), ["group", "measure", "x"]).join(ranked("y"), ["group", "measure", "y"])
@@ -105,10 +106,14 @@ points AS (
 ranked AS (
   SELECT *,
     rank() OVER (PARTITION BY grp, measure ORDER BY x) + (count(*) OVER (PARTITION BY grp, measure, x) - 1) / 2 AS rx,
-    rank() OVER (PARTITION BY grp, measure ORDER BY y) + (count(*) OVER (PARTITION BY grp, measure, y) - 1) / 2 AS ry
+    rank() OVER (PARTITION BY grp, measure ORDER BY y) + (count(*) OVER (PARTITION BY grp, measure, y) - 1) / 2 AS ry,
+    count(*) OVER (PARTITION BY grp, measure) + 1 AS ends
   FROM points
-)
+),
+-- Whole numbers, so that sums are exact.
+placed AS (SELECT *, 2 * rx - ends AS px, 2 * ry - ends AS py FROM ranked)
 SELECT grp AS neighbourhood, measure, count(*) AS n,
   CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS pearson,
-  CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(rx, ry) END AS spearman
-FROM ranked GROUP BY grp, measure"""
+  CASE WHEN min(x) < max(x) AND min(y) < max(y)
+    THEN sum(px * py) / (sqrt(sum(px * px)) * sqrt(sum(py * py))) END AS spearman
+FROM placed GROUP BY grp, measure"""
