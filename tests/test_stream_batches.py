@@ -50,3 +50,17 @@ def test_batches_are_written_in_as_few_files_as_asked_for(spark, tiny, feed):
     jobs.stream_nearby_features(spark, feed, tiny, root, files_per_batch=3, partitions=2)
     for batch in glob.glob(os.path.join(local_path(root), "nearby_features/runs/log/batch-*/*")):
         assert 1 <= len(glob.glob(f"{batch}/part-*")) <= 2
+
+
+def test_late_rows_are_routed_while_scrapes_are_counted(spark, feed, monkeypatch):
+    together, finish = [], jobs.finish
+
+    def noted(*queries):
+        together.append(len(queries))
+        finish(*queries)
+
+    monkeypatch.setattr(jobs, "finish", noted)
+    root = scratch_path(spark, "streams")
+    jobs.stream_scrape_counts(spark, feed, root, files_per_batch=3, partitions=2)
+    assert together == [2]
+    assert jobs.late_table(spark, root).read() is not None

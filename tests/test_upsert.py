@@ -31,3 +31,12 @@ def test_newer_removal_hides_key(spark):
     gone = spark.createDataFrame([(1, 2, None)], "id long, scrape_id long, v string").withColumn(LIVE, F.lit(False))
     table.apply_batch(gone, 1)
     assert sorted(r["id"] for r in table.read().collect()) == [2]
+
+
+def test_all_batches_are_read_in_one_scan(spark):
+    table = UpsertTable(spark, tempfile.mkdtemp(prefix="vicinity-upsert-"), ["id"], "scrape_id")
+    for batch in range(3):
+        table.apply_batch(rows(spark, [(batch, 1, "a")]), batch)
+    read = table.read()
+    assert read._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+    assert sorted(r["id"] for r in read.collect()) == [0, 1, 2]

@@ -50,25 +50,19 @@ class UpsertTable:
         merged = latest_rows(rows, key=self.key, order=self.order)
         self.publisher.write_stage(LOG_RUN, name, merged, publish.PARQUET, count_rows=False)
 
-    def _base(self) -> tuple[DataFrame | None, set[str]]:
+    def _base(self) -> tuple[dict | None, set[str]]:
         current = self.publisher.current()
-        base = current.get("base")
         covered = {name for name in current if name.startswith("batch-")}
-        return (publish.read_table(self.spark, base) if base else None), covered
+        return current.get("base"), covered
 
     def read_all(self) -> DataFrame | None:
         """Every stored version (base and uncompacted batches), or None if empty."""
         base, covered = self._base()
         batches = self.publisher.completed_stages(LOG_RUN)
-        parts = [publish.read_table(self.spark, rec) for name, rec in sorted(batches.items()) if name not in covered]
+        parts = [rec for name, rec in sorted(batches.items()) if name not in covered]
         if base is not None:
             parts.insert(0, base)
-        if not parts:
-            return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return publish.read_together(self.spark, parts) if parts else None
 
     def read(self) -> DataFrame | None:
         """The current table: newest version per key, live keys only."""
