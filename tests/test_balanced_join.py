@@ -40,3 +40,15 @@ def test_nothing_to_join(sides, monkeypatch):
     for most_copied in (10**6, -1):
         monkeypatch.setattr(proximity, "BROADCAST_ROWS", most_copied)
         assert proximity.radius_join(left, right.limit(0), 2.0, balanced=True).count() == 0
+
+
+def test_pairs_are_summed_up_before_listings_without_any_are_added(spark):
+    listings = spark.createDataFrame([(1, 0.0, 0.0), (2, 50.0, 0.0)], "id long, latitude double, longitude double")
+    venues = spark.createDataFrame(
+        [("a", 0.0, 0.0, 4.0, 3), ("b", 0.0, 0.001, 1.0, 1)],
+        "business_id string, latitude double, longitude double, stars double, review_count int",
+    )
+    measures = proximity.with_neighbour_measures(listings, venues)
+    below_union = measures._jdf.queryExecution().optimizedPlan().toString().split("Union", 1)[1]
+    assert "Aggregate" in below_union.split("Join", 1)[0]
+    assert sorted(tuple(r) for r in measures.collect()) == [(1, 2.5, 3.25, 2), (2, None, None, 0)]

@@ -126,12 +126,10 @@ def radius_join(
     exact = dist <= F.lit(float(radius_km))
     if metric == HAVERSINE:
         c2 = geo.chord_for_arc_km(float(radius_km)) ** 2
-        d2 = (
-            F.pow(F.col("_lx") - F.col("_rx"), 2)
-            + F.pow(F.col("_ly") - F.col("_ry"), 2)
-            + F.pow(F.col("_lz") - F.col("_rz"), 2)
-        )
-        keep = (d2 <= F.lit(c2 * (1 - 1e-9))) | ((d2 <= F.lit(c2 * (1 + 1e-9) + 1e-18)) & exact)
+        dx, dy, dz = (F.col(f"_l{a}") - F.col(f"_r{a}") for a in "xyz")
+        d2 = dx * dx + dy * dy + dz * dz
+        # Most pairs in neighbouring cells are too far apart: the first test drops them.
+        keep = (d2 <= F.lit(c2 * (1 + 1e-9) + 1e-18)) & ((d2 <= F.lit(c2 * (1 - 1e-9))) | exact)
     else:
         keep = exact
     kept = pairs.where(keep).drop(*helper)
@@ -193,9 +191,8 @@ def with_neighbour_measures(
 
     ``listings`` needs ``key``, ``latitude`` and ``longitude``; ``venues``
     needs ``business_id``, ``latitude``, ``longitude``, ``stars`` and
-    ``review_count``.  The listing rows are unioned into the pair stream as
-    markers, so one aggregation on ``key`` yields every listing without a
-    second join back.
+    ``review_count``.  The listing rows are unioned with the measures as markers,
+    so that an aggregation on ``key`` yields every listing without a join back.
     """
     L = listings.select(key, "latitude", "longitude")
     V = venues.select(
@@ -204,32 +201,26 @@ def with_neighbour_measures(
         F.col("stars").cast("double").alias("v_stars"),
         F.col("review_count").cast("double").alias("v_weight"),
     )
-    pairs = radius_join(L, V, radius_km, metric, distance_col=None, balanced=True).select(
-        key, "v_stars", "v_weight", F.lit(1).alias("v_hit")
+    pairs = radius_join(L, V, radius_km, metric, distance_col=None, balanced=True)
+    s, w = F.col("v_stars"), F.col("v_weight")
+    n = F.count(F.lit(1))
+    weighted = F.when((n == F.count(s * w)) & (F.sum(w) != 0), F.try_divide(F.sum(s * w), F.sum(w)))
+    # Pairs are many, so they are summed up as the join finds them, before any union.
+    measured = pairs.groupBy(key).agg(
+        F.avg(s).alias("avg_rating_nearby"),
+        weighted.alias("weighted_avg_rating_nearby"),
+        n.alias("restaurant_count_1km"),
     )
     # Markers come from the same projected subtree as the join input, so the
     # listings are computed (and shuffled) once and the exchange is reused.
     markers = L.select(
         key,
-        F.lit(None).cast("double").alias("v_stars"),
-        F.lit(None).cast("double").alias("v_weight"),
-        F.lit(None).cast("int").alias("v_hit"),
-    )
-    s, w, hit = F.col("v_stars"), F.col("v_weight"), F.col("v_hit")
-    n = F.count(hit)
-    weighted = F.when(
-        (n > 0) & (n == F.count(F.when(hit.isNotNull(), s * w))) & (F.sum(w) != 0),
-        F.try_divide(F.sum(s * w), F.sum(w)),
-    )
-    return (
-        pairs.unionByName(markers)
-        .groupBy(key)
-        .agg(
-            F.avg(s).alias("avg_rating_nearby"),
-            weighted.alias("weighted_avg_rating_nearby"),
-            n.alias("restaurant_count_1km"),
-        )
+        F.lit(None).cast("double").alias("avg_rating_nearby"),
+        F.lit(None).cast("double").alias("weighted_avg_rating_nearby"),
+        F.lit(0).cast("long").alias("restaurant_count_1km"),
     )
+    # A key has one measured row at most; the greatest value is that row's, or the marker's.
+    return measured.unionByName(markers).groupBy(key).agg(*[F.max(c).alias(c) for c in measured.columns if c != key])
 
 
 def top_k_per_key(df: DataFrame, key: str, order: Sequence, k: int, rank_col: str = "rank") -> DataFrame:
