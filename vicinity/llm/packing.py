@@ -76,8 +76,10 @@ class WordTokenizer:
         return np.array(ids, "<u4").tobytes()
 
     def _word(self, word: str) -> bytes:
-        mapped = "".join(map(self._character.__getitem__, word.encode()))
-        return np.array([t.id for t in self._model.tokenize(mapped)], "<u4").tobytes()
+        # Letters and digits of ASCII stand for their own bytes.
+        plain = word.isascii() and word.isalnum()
+        mapped = word if plain else "".join(map(self._character.__getitem__, word.encode()))
+        return b"".join([t.id.to_bytes(4, "little") for t in self._model.tokenize(mapped)])
 
     def _latin(self, text: str) -> bytes:
         words = self._WORDS.findall(unicodedata.normalize("NFC", text).lower())
