@@ -35,6 +35,28 @@ def test_no_task_has_twice_the_average(sides, monkeypatch, most_copied):
     assert len(pairs) == 8 and max(pairs) < 2 * sum(pairs) / len(pairs)
 
 
+@pytest.mark.parametrize("radius_km", [0.0, 0.3, 2.0, 700.0, 30_000.0])
+def test_pairs_of_a_listing_are_found_together(spark, monkeypatch, radius_km):
+    monkeypatch.setattr(proximity, "MOST_SUMMED_PAIRS", 1000)
+    rng = random.Random(7)
+    # Made-up points in a town, at both poles, beside the date line and all over the world.
+    places = [(40.0, 5.0, 0.02), (90.0, 0.0, 0.02), (-90.0, 0.0, 0.02), (0.0, 180.0, 0.02), (0.0, 0.0, 90.0)]
+    points = []
+    for i in range(500):
+        latitude, longitude, spread = places[i % 5]
+        latitude = max(-90.0, min(90.0, latitude + rng.uniform(-spread, spread)))
+        longitude = (longitude + 2 * rng.uniform(-spread, spread) + 180) % 360 - 180
+        points.append((i, latitude, longitude))
+    points += [(500, 40.0, 5.0), (501, 40.0, 5.0), (502, None, 5.0)]
+    left = spark.createDataFrame(points, "id long, latitude double, longitude double")
+    right = left.toDF("venue", "v_latitude", "v_longitude")
+    plain = left.join(right, proximity.distance("haversine", "latitude", "longitude", "v_latitude", "v_longitude") <= radius_km)
+    together = proximity.radius_join(left, right, radius_km, distance_col=None, together=True)
+    found = together.withColumn("task", F.spark_partition_id())
+    assert_same_rows(spark_rows(found.select("id", "venue")), spark_rows(plain.select("id", "venue")))
+    assert found.groupBy("id").agg(F.countDistinct("task").alias("tasks")).where("tasks > 1").count() == 0
+
+
 def test_nothing_to_join(sides, monkeypatch):
     left, right = sides
     for most_copied in (10**6, -1):

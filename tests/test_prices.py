@@ -16,6 +16,39 @@ def test_comparable_prices_match_all_pairs(spark, scale):
     assert_same_rows(rows, duck_rows(duck_for(data_dir(scale)), prices.COMPARABLE_PRICES_SQL, df.columns))
 
 
+def test_pairs_are_summed_up_where_they_are_found(spark, tiny):
+    plan = prices.comparable_prices(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    summed = plan[plan.index("HashAggregate"):]
+    assert "Exchange" not in summed.split("SortMergeJoin", 1)[0]
+
+
+def test_odd_listings_have_the_right_comparables(spark):
+    kind = (2, 1, 0, 0, 0)
+    rows = [
+        (1, 100, 40.0, 5.0, *kind),
+        (2, 50, 40.0, 5.0, *kind),
+        (3, None, 40.0, 5.0, *kind),  # has no price, so it is no comparable
+        (None, 80, 40.0, 5.0, *kind),  # is not known to be another listing
+        (5, 70, 40.0, 5.0, None, 1, 0, 0, 0),  # is of no known kind
+        (6, 60, None, 5.0, *kind),
+    ]
+    listings = spark.createDataFrame(
+        rows, "id long, price int, latitude double, longitude double, " + ", ".join(f"{c} int" for c in prices.KIND)
+    )
+    assert_same_rows(
+        spark_rows(prices.compare_prices(listings, 1.0)),
+        [
+            (1, 100, 1, 50.0, 1.0),
+            (2, 50, 1, 100.0, 0.0),
+            (3, None, 2, 75.0, None),
+            (None, 80, 0, None, None),
+            (5, 70, 0, None, None),
+            (6, 60, 0, None, None),
+        ],
+    )
+    assert prices.compare_prices(listings.limit(0), 1.0).count() == 0
+
+
 def relative_error(column, price):
     sound = price > 0
     return ((column - price).abs() / price)[sound].median(), sound.sum()

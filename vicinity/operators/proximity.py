comparable_prices: sum up prices in the task that finds them

Symptom: comparable_prices shuffled 660 MB for 0.06 GB of input, and at 0.01 GB it sent 143 MB of listing copies to every executor.
Evidence: Prices around each listing were shuffled twice (142 and 177 MB) before their median was taken, and every listing was copied to 27 grid cells, about half of which hold no point within its radius.
Fix: All pairs of a listing are found in one task, so its figures are now worked out there, listings are never broadcast, and copies go only to cells within reach. Tasks are limited by their pairs, so their number grows with the data.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1206 -> 951 s, shuffle 9.22 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 403 -> 340 MB; at 6 GB of input CPU 6455 -> 4003 s, shuffle 63.10 -> 20.97 GB, spill 0.06 -> 0.00 GB, read 2.30 -> 2.30 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 975 -> 503 MB; with hot keys, at 1 GB of input CPU 1204 -> 922 s, shuffle 9.20 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 403 -> 340 MB.

@@ -37,6 +37,8 @@ PLANAR = "planar"
 BROADCAST_ROWS = 1_000_000
 #: A salted join uses the usual number of tasks unless they would have fewer or more pairs than this.
 LEAST_PAIRS, MOST_PAIRS = 200_000, 50_000_000
+#: The most pairs of a task that also sums them up, so that its groups fit into memory.
+MOST_SUMMED_PAIRS = 2_000_000
 #: Keys with more than a task's share of pairs divided by this are split.
 SPLITS = 8
 
@@ -71,6 +73,7 @@ def radius_join(
     expand: str = "right",
     on: Sequence[str] = (),
     balanced: bool = False,
+    together: bool = False,
 ) -> DataFrame:
     """Pairs of ``left`` and ``right`` rows within ``radius_km`` (inclusive).
 
@@ -82,6 +85,12 @@ def radius_join(
     every task gets about the same number of pairs (see ``balanced_join``); both
     inputs should then be cheap to read twice.
 
+    With ``together`` the work is always dealt by counted pairs, so neither side is
+    sent whole to every task, and the columns it is dealt by stay in the result.  All
+    pairs of a left row are in one task then: grouping by these columns, those in
+    ``on`` and the left row's own needs no shuffle.  The right side is the one copied,
+    and only to cells that its rows' radius reaches.
+
     For the great-circle metric the test runs on the chord between the
     points' 3-D positions, computed once per point: a pair whose squared chord
     is clearly below (above) the chord of the radius is in (out); only pairs
@@ -120,8 +129,16 @@ def radius_join(
         L = expanded(L)
     else:
         raise ValueError("expand must be 'left' or 'right'")
-    join = balanced_join if balanced else DataFrame.join
-    pairs = join(L, R, [*keys, *on])
+    if together:
+        if expand != "right":
+            raise ValueError("together needs expand='right'")
+        if metric == HAVERSINE:
+            R = R.where(_reaches(("_rx", "_ry", "_rz"), keys, radius_km))
+        pairs = salted_join(L, R, [*keys, *on], _usual_tasks(left), MOST_SUMMED_PAIRS)
+        helper = [c for c in helper if c not in keys]
+    else:
+        join = balanced_join if balanced else DataFrame.join
+        pairs = join(L, R, [*keys, *on])
     dist = distance(metric, F.col(llat), F.col(llon), F.col(rlat), F.col(rlon))
     exact = dist <= F.lit(float(radius_km))
     if metric == HAVERSINE:
@@ -136,6 +153,30 @@ def radius_join(
     return kept.withColumn(distance_col, dist) if distance_col else kept
 
 
+def _reaches(point: Sequence[str], cell: Sequence[str], radius_km: float) -> F.Column:
+    """Whether a cube of the grid has a part of the sphere within the radius of a point.
+
+    Of the 27 cubes around a point about half do not.  A little slack allows for rounding.
+    """
+    side = F.lit(geo.grid_side(radius_km))
+    gaps, nearest, farthest = [], [], []
+    for p, c in zip(map(F.col, point), map(F.col, cell)):
+        low, high = c * side, (c + 1) * side
+        gaps.append(F.greatest(low - p, p - high, F.lit(0.0)))
+        nearest.append(F.greatest(low, -high, F.lit(0.0)))
+        farthest.append(F.greatest(-low, high))
+    from_point, from_centre, to_centre = (sum(d * d for d in axes) for axes in (gaps, nearest, farthest))
+    return (
+        (from_point <= (radius_km + 1e-6) ** 2)
+        & (from_centre <= (geo.EARTH_RADIUS_KM + 1e-6) ** 2)
+        & (to_centre >= (geo.EARTH_RADIUS_KM - 1e-6) ** 2)
+    )
+
+
+def _usual_tasks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join on ``keys`` with about the same number of pairs in every task.
 
@@ -144,20 +185,23 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     is small enough, every task gets it whole and left rows are dealt evenly,
     whatever their cell; otherwise the work is dealt by counted pairs.
     """
-    usual = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    usual = _usual_tasks(left)
     # Counted up to the limit only; a number of partitions given here is kept by Spark.
     if right.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
         return left.repartition(usual, *left.columns).join(F.broadcast(right), list(keys))
-    return salted_join(left, right, keys, usual)
+    return salted_join(left, right, keys, usual).drop("_salt")
 
 
-def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], usual: int) -> DataFrame:
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], usual: int, most_pairs: int = MOST_PAIRS
+) -> DataFrame:
     """Inner join on ``keys`` by shuffles, dealt by the number of pairs.
 
     The pairs of each key are counted first.  The number of tasks follows from
     their sum (``usual`` unless they would have too few or too many), and a key
     with more than a fraction of a task's share is split: its left rows are spread
-    over several salts and its right rows are copied to each.
+    over several salts and its right rows are copied to each.  The result is dealt by
+    ``keys`` and ``_salt``.
     """
     of_left, of_right = (
         df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)) for df, name in ((left, "_l"), (right, "_r"))
@@ -165,7 +209,7 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], usual: i
     counts = of_left.join(of_right, list(keys)).select(*keys, (F.col("_l") * F.col("_r")).alias("_pairs"))
     counts = session.cut_lineage(counts)
     total = counts.agg(F.sum("_pairs")).first()[0] or 0
-    tasks = max(min(usual, total // LEAST_PAIRS), total // MOST_PAIRS, 1)
+    tasks = max(min(usual, total // LEAST_PAIRS), total // most_pairs, 1)
     share = max(total // (tasks * SPLITS), 1)
     # At most tasks * SPLITS keys have more than a share, whatever the size of the input.
     heavy = F.broadcast(
@@ -177,7 +221,7 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], usual: i
     every = F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     copied = right.join(heavy, list(keys), "left").select(*right.columns, every)
     salted = [*keys, "_salt"]
-    return spread.repartition(tasks, *salted).join(copied.repartition(tasks, *salted), salted).drop("_salt")
+    return spread.repartition(tasks, *salted).join(copied.repartition(tasks, *salted), salted)
 
 
 def with_neighbour_measures(

@@ -40,8 +40,9 @@ FARTHEST = 1.0
 def compare_prices(listings: DataFrame, radius_km: float) -> DataFrame:
     """Each listing's price beside those of others of its kind within the radius.
 
-    Pairs are counted by price where they are found, so what is shuffled per
-    listing is bounded by the different prices around it.  The median is exact.
+    ``listings`` has one row per id.  Pairs are counted by price and summed up in the
+    task that finds them, so only the figures of each listing are shuffled, however many
+    others are around it.  The median is exact.
     """
     own = listings.select("id", "price", "latitude", "longitude", *KIND)
     others = own.where("price IS NOT NULL").select(
@@ -51,12 +52,18 @@ def compare_prices(listings: DataFrame, radius_km: float) -> DataFrame:
         F.col("longitude").alias("v_longitude"),
         *KIND,
     )
-    pairs = radius_join(own, others, radius_km, distance_col=None, on=KIND, balanced=True).where("id <> other_id")
-    prices = pairs.groupBy("id", "price", "other_price").agg(F.count(F.lit(1)).alias("rows"))
-    per_listing = prices.groupBy("id").agg(
-        F.sum("rows").alias("comparables"),
-        F.sum(F.when(F.col("other_price") < F.col("price"), F.col("rows")).otherwise(0)).alias("cheaper"),
-        F.array_sort(F.collect_list(F.struct(F.col("other_price").alias("value"), "rows"))).alias("prices"),
+    pairs = radius_join(own, others, radius_km, distance_col=None, on=KIND, together=True).where("id <> other_id")
+    pairs = pairs.drop("latitude", "longitude", "other_id", "v_latitude", "v_longitude")
+    of_listing = [c for c in pairs.columns if c != "other_price"]
+    prices = pairs.groupBy(*of_listing, "other_price").agg(F.count(F.lit(1)).alias("rows"))
+    per_listing = (
+        prices.groupBy(*of_listing)
+        .agg(
+            F.sum("rows").alias("comparables"),
+            F.sum(F.when(F.col("other_price") < F.col("price"), F.col("rows")).otherwise(0)).alias("cheaper"),
+            F.array_sort(F.collect_list(F.struct(F.col("other_price").alias("value"), "rows"))).alias("prices"),
+        )
+        .select("id", "comparables", "cheaper", aggregates.median_of_counts("prices", "comparables").alias("median_price"))
     )
     share = F.when(F.col("price").isNotNull(), F.col("cheaper") / F.col("comparables"))
     return (
@@ -66,7 +73,7 @@ def compare_prices(listings: DataFrame, radius_km: float) -> DataFrame:
             "id",
             "price",
             F.coalesce("comparables", F.lit(0)).alias("comparables"),
-            aggregates.median_of_counts("prices", "comparables").alias("median_price"),
+            "median_price",
             share.alias("share_cheaper"),
         )
     )
