@@ -74,3 +74,30 @@ def test_pairs_are_summed_up_before_listings_without_any_are_added(spark):
     below_union = measures._jdf.queryExecution().optimizedPlan().toString().split("Union", 1)[1]
     assert "Aggregate" in below_union.split("Join", 1)[0]
     assert sorted(tuple(r) for r in measures.collect()) == [(1, 2.5, 3.25, 2), (2, None, None, 0)]
+
+
+def test_points_are_copied_only_to_cells_within_reach(sides, monkeypatch):
+    left, right = sides
+    copies = []
+
+    def counted(left, right, keys):
+        copies.append(right.count())
+        return left.join(right, keys)
+
+    monkeypatch.setattr(proximity, "balanced_join", counted)
+    proximity.radius_join(left, right, 2.0, balanced=True)
+    assert copies[0] < 0.6 * 27 * right.count()
+
+
+def test_columns_come_along_without_another_join(spark):
+    listings = spark.createDataFrame(
+        [(1, 7, 0.0, 0.0), (2, 8, 50.0, 0.0), (3, None, 0.0, 0.0), (4, 9, None, 0.0)],
+        "id long, scrape_id long, latitude double, longitude double",
+    )
+    venues = spark.createDataFrame(
+        [("a", 0.0, 0.0, 4.0, 3)], "business_id string, latitude double, longitude double, stars double, review_count int"
+    )
+    measures = proximity.with_neighbour_measures(listings, venues, carry=["scrape_id"])
+    assert measures._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
+    found = measures.select("id", "scrape_id", "restaurant_count_1km", "avg_rating_nearby")
+    assert sorted(map(tuple, found.collect())) == [(1, 7, 1, 4.0), (2, 8, 0, None), (3, None, 1, 4.0), (4, 9, 0, None)]

@@ -4,7 +4,10 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from frames import assert_same_rows, spark_rows
+from vicinity.plans.pipeline import Pipeline
 from vicinity.session import local_path, scratch_path
 from vicinity.sources.tables import read_table
 from vicinity.streaming import jobs
@@ -52,6 +55,15 @@ def test_batches_are_written_in_as_few_files_as_asked_for(spark, tiny, feed):
         assert 1 <= len(glob.glob(f"{batch}/part-*")) <= 2
 
 
+def test_snapshots_without_an_id_have_no_nearby_features(spark, tiny):
+    raw = read_table(spark, tiny, "listings_raw")
+    path = scratch_path(spark, "feed")
+    raw.withColumn("id", F.when(F.col("id") % 3 > 0, F.col("id"))).coalesce(1).write.parquet(path)
+    found = jobs.stream_nearby_features(spark, path, tiny)
+    expected = Pipeline(spark, tiny).nearby.where("id % 3 > 0")
+    assert_same_rows(spark_rows(found), spark_rows(expected.select(found.columns)))
+
+
 def test_late_rows_are_routed_while_scrapes_are_counted(spark, feed, monkeypatch):
     together, finish = [], jobs.finish
 

@@ -7,8 +7,8 @@ exact distance test:
 * great-circle distance: points are placed on a sphere of radius 6371 km in
   3-D and binned into cubes of side slightly above the radius.  A chord is
   never longer than its arc, so two points within the radius lie in the same
-  or adjacent cubes; one side is expanded to its 27 surrounding cubes.  There
-  is no seam at longitude 180 and no special case at the poles.
+  or adjacent cubes; one side is expanded to those of its 27 surrounding cubes
+  in which the radius reaches a part of the sphere.  There is no seam at longitude 180 and no special case at the poles.
 * planar distance (degrees × 100, no wrap): square cells of side
   radius / 100 degrees, with 9 surrounding cells.
 
@@ -88,8 +88,8 @@ def radius_join(
     With ``together`` the work is always dealt by counted pairs, so neither side is
     sent whole to every task, and the columns it is dealt by stay in the result.  All
     pairs of a left row are in one task then: grouping by these columns, those in
-    ``on`` and the left row's own needs no shuffle.  The right side is the one copied,
-    and only to cells that its rows' radius reaches.
+    ``on`` and the left row's own needs no shuffle.  The right side has to be
+    the one copied then.
 
     For the great-circle metric the test runs on the chord between the
     points' 3-D positions, computed once per point: a pair whose squared chord
@@ -123,17 +123,18 @@ def radius_join(
             df = df.select(*others, F.explode(F.sequence(F.col(k) - 1, F.col(k) + 1)).alias(k))
         return df
 
+    def reached(df, side):
+        return df.where(_reaches([f"_{side}{a}" for a in "xyz"], keys, radius_km)) if metric == HAVERSINE else df
+
     if expand == "right":
-        R = expanded(R)
+        R = reached(expanded(R), "r")
     elif expand == "left":
-        L = expanded(L)
+        L = reached(expanded(L), "l")
     else:
         raise ValueError("expand must be 'left' or 'right'")
     if together:
         if expand != "right":
             raise ValueError("together needs expand='right'")
-        if metric == HAVERSINE:
-            R = R.where(_reaches(("_rx", "_ry", "_rz"), keys, radius_km))
         pairs = salted_join(L, R, [*keys, *on], _usual_tasks(left), MOST_SUMMED_PAIRS)
         helper = [c for c in helper if c not in keys]
     else:
@@ -186,9 +187,12 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     whatever their cell; otherwise the work is dealt by counted pairs.
     """
     usual = _usual_tasks(left)
-    # Counted up to the limit only; a number of partitions given here is kept by Spark.
-    if right.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
-        return left.repartition(usual, *left.columns).join(F.broadcast(right), list(keys))
+    # A plain count is summed up where the rows are; a limit would first send rows to one task.
+    if right.count() <= BROADCAST_ROWS:
+        # A number of partitions given here is kept by Spark.  In order of their keys, left
+        # rows meet right rows that the processor still has at hand.
+        dealt = left.repartition(usual, *left.columns).sortWithinPartitions(*keys)
+        return dealt.join(F.broadcast(right), list(keys))
     return salted_join(left, right, keys, usual).drop("_salt")
 
 
@@ -230,12 +234,14 @@ def with_neighbour_measures(
     radius_km: float = 1.0,
     metric: str = HAVERSINE,
     key: str = "id",
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Every listing with its neighbour measures; a listing with none gets 0 and NULLs.
 
     ``listings`` needs ``key``, ``latitude`` and ``longitude``; ``venues``
     needs ``business_id``, ``latitude``, ``longitude``, ``stars`` and
-    ``review_count``.  The listing rows are unioned with the measures as markers,
+    ``review_count``.  The listings' columns in ``carry`` come along (their greatest
+    values, should a key repeat), so that nothing has to be joined back for them.  The listing rows are unioned with the measures as markers,
     so that an aggregation on ``key`` yields every listing without a join back.
     """
     L = listings.select(key, "latitude", "longitude")
@@ -257,14 +263,16 @@ def with_neighbour_measures(
     )
     # Markers come from the same projected subtree as the join input, so the
     # listings are computed (and shuffled) once and the exchange is reused.
-    markers = L.select(
+    markers = listings.select(
         key,
+        *carry,
         F.lit(None).cast("double").alias("avg_rating_nearby"),
         F.lit(None).cast("double").alias("weighted_avg_rating_nearby"),
         F.lit(0).cast("long").alias("restaurant_count_1km"),
     )
     # A key has one measured row at most; the greatest value is that row's, or the marker's.
-    return measured.unionByName(markers).groupBy(key).agg(*[F.max(c).alias(c) for c in measured.columns if c != key])
+    both = measured.unionByName(markers, allowMissingColumns=True)
+    return both.groupBy(key).agg(*[F.max(c).alias(c) for c in both.columns if c != key])
 
 
 def top_k_per_key(df: DataFrame, key: str, order: Sequence, k: int, rank_col: str = "rank") -> DataFrame:
